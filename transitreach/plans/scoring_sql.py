@@ -15,10 +15,14 @@ def _cell(col: str, origin: str) -> str:
     return f"CAST(trunc(({col} - {origin}) / {_CELL}) AS INTEGER)"
 
 
-# Valid point rows, distinct points with their multiplicity, and stops with their cells.
-POINTS_CTE = f"""
+_POINT_ROWS = "SELECT population, longitude, latitude FROM population_points"
+
+
+def points_cte(source: str = _POINT_ROWS) -> str:
+    """Valid point rows of ``source`` and the distinct points with their multiplicity and cell."""
+    return f"""
 valid AS (
-  SELECT population, longitude, latitude FROM population_points
+  SELECT population, longitude, latitude FROM ({source})
   WHERE population IS NOT NULL AND isfinite(longitude) AND isfinite(latitude)
 ),
 pts AS (
@@ -27,6 +31,10 @@ pts AS (
   FROM valid GROUP BY population, longitude, latitude
 )"""
 
+
+# Valid point rows and distinct points with their multiplicity and cell.
+POINTS_CTE = points_cte()
+
 SCORING_INPUTS_CTE = f"""{CURRENT_STOPS_CTE},
 {POINTS_CTE},
 stp AS (
@@ -62,8 +70,17 @@ FROM agg"""
 
 _D = haversine("p.longitude", "p.latitude", "s.slon", "s.slat")
 
-ACCESSIBILITY_SCORE_SQL = f"""
-WITH {SCORING_INPUTS_CTE},
+
+def own_cell_scores_sql(prefix_ctes: str = "", source: str = _POINT_ROWS) -> str:
+    """Own-cell scores of the point rows selected by ``source``."""
+    return f"""
+WITH {prefix_ctes}{CURRENT_STOPS_CTE},
+{points_cte(source)},
+stp AS (
+  SELECT stop_group, post, longitude AS slon, latitude AS slat,
+         {_cell('longitude', _LEFT)} AS x, {_cell('latitude', _BOTTOM)} AS y
+  FROM cur
+),
 pairs AS (
   SELECT p.*, s.slon, s.slat, s.stop_group, s.post, {_D} AS d
   FROM pts p JOIN stp s ON p.x = s.x AND p.y = s.y
@@ -71,6 +88,9 @@ pairs AS (
 {_score_from('pairs')}
 """
 
+
+ACCESSIBILITY_SCORE_SQL = own_cell_scores_sql()
+
 ACCESSIBILITY_SCORE_RING1_SQL = f"""
 WITH {SCORING_INPUTS_CTE},
 pairs AS (
