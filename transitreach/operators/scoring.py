@@ -1,8 +1,8 @@
 """Accessibility score: distance bands, weighted per-capita score, nearest-stop mean.
 
-Pairs arrive partitioned by the point key ``pk``; the rank window and the
-per-point aggregate both partition on ``pk``, so after the join they need no
-further shuffle.
+Pairs arrive partitioned by the merged point ``(pk, m)``; the rank window
+and the per-point aggregate both partition on it, so after the join they
+need no further shuffle.
 """
 
 from __future__ import annotations
@@ -22,14 +22,17 @@ def band_names(edges: Sequence[float] = BAND_EDGES_M) -> list[str]:
     return [f"{int(lo)}_{int(hi)}_stops" for lo, hi in zip(edges[:-1], edges[1:])]
 
 
-def rank_by_distance(pairs: DataFrame, keys: Sequence[str] = ("pk",), tie: Sequence[str] = STOP_ORDER) -> DataFrame:
+POINT_GROUP = ("pk", "m")
+
+
+def rank_by_distance(pairs: DataFrame, keys: Sequence[str] = POINT_GROUP, tie: Sequence[str] = STOP_ORDER) -> DataFrame:
     """Number each point's stops 1, 2, … nearest first; ties break on the stop columns."""
     tie = [c for c in tie if c in pairs.columns]
     w = Window.partitionBy(*keys).orderBy("distance", *tie)
     return pairs.withColumn("rank", F.row_number().over(w))
 
 
-def k_nearest(pairs: DataFrame, k: int = NEAREST_K, keys: Sequence[str] = ("pk",)) -> DataFrame:
+def k_nearest(pairs: DataFrame, k: int = NEAREST_K, keys: Sequence[str] = POINT_GROUP) -> DataFrame:
     """Keep each point's ``k`` nearest stops; Spark plans this as a per-group limit."""
     return rank_by_distance(pairs, keys).where(F.col("rank") <= k)
 
@@ -59,10 +62,10 @@ def score_points(
     m = F.col("m")
     take = _take(F.col("rank"), m, k)
     bands = [
-        (F.count_if((F.col("distance") >= lo) & (F.col("distance") < hi)) * F.first("m")).alias(name)
+        (F.count_if((F.col("distance") >= lo) & (F.col("distance") < hi)) * F.col("m")).alias(name)
         for (lo, hi), name in zip(zip(edges[:-1], edges[1:]), names)
     ]
-    agg = ranked.groupBy("pk").agg(
+    agg = ranked.groupBy(*POINT_GROUP).agg(
         F.first("population").alias("population"),
         F.first("longitude").alias("longitude"),
         F.first("latitude").alias("latitude"),

@@ -21,18 +21,17 @@ def post_states(stops: DataFrame) -> DataFrame:
     Input: stop rows with ``landing_id, snapshot_at, stop_group, post,
     longitude, latitude``. Rows without a group or post are left out.
     """
-    first = F.min(F.struct("landing_id", "longitude", "latitude")).alias("s")
+    # landing_id is unique, so min_by picks exactly one row; unlike min over a
+    # struct, these aggregates run as a hash aggregate.
     return (
         stops.where(F.col("stop_group").isNotNull() & F.col("post").isNotNull())
         .groupBy("snapshot_at", *POST_KEYS)
-        .agg(first)
-        .select(
-            *POST_KEYS,
-            F.col("s.longitude").alias("longitude"),
-            F.col("s.latitude").alias("latitude"),
-            "snapshot_at",
-            F.col("s.landing_id").alias("landing_id"),
+        .agg(
+            F.min_by("longitude", "landing_id").alias("longitude"),
+            F.min_by("latitude", "landing_id").alias("latitude"),
+            F.min("landing_id").alias("landing_id"),
         )
+        .select(*POST_KEYS, "longitude", "latitude", "snapshot_at", "landing_id")
     )
 
 

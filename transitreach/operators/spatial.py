@@ -12,11 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitreach.config import CITY_EXTENT, EARTH_RADIUS_M, JOIN_CELL_DEG
 from transitreach.functions.geo import grid_index, haversine_m, is_finite
+from transitreach.operators.scoring import rank_by_distance
 
 # Largest number of stop copies broadcast to every task; beyond it the join
 # shuffles both sides with a salt.
@@ -25,6 +27,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 SHUFFLE_SALTS = 16
 
 POINT_KEYS = ("population", "longitude", "latitude")
+# Columns that identify a merged point in pair tables.
+POINT_GROUP = ("pk", "m")
 
 
 def valid_points(points: DataFrame) -> DataFrame:
@@ -53,11 +57,26 @@ def point_key() -> Column:
     )
 
 
+def pair_partitions(df: DataFrame) -> int:
+    """Partitions for tables that fan out into point–stop pairs.
+
+    At least the session's shuffle partitions and default parallelism, so a
+    small point table is not coalesced into a few tasks before each point
+    expands into many pairs.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def distinct_points(points: DataFrame) -> DataFrame:
     """Valid points merged by exact triple: ``pk, population, longitude, latitude, m``.
 
     ``m`` is the number of identical rows. The aggregate combines map-side,
-    so a triple repeated millions of times costs one row per task.
+    so a triple repeated millions of times costs one row per task. The result
+    is hash-partitioned on ``pk`` into :func:`pair_partitions` parts; the
+    pairing, the rank window and the per-point aggregate all keep that
+    partitioning.
     """
     norm = valid_points(points).select(
         F.col("population"),
@@ -73,6 +92,10 @@ def distinct_points(points: DataFrame) -> DataFrame:
             F.first("latitude").alias("latitude"),
             F.count(F.lit(1)).alias("m"),
         )
+        # m depends on pk only, so (pk, m) groups exactly like pk; being a
+        # different key set, this exchange is not merged into the aggregate's
+        # and keeps its partition count.
+        .repartition(pair_partitions(points), "pk", "m")
     )
 
 
@@ -206,13 +229,18 @@ def _level_sizes(base: float, growth: int) -> list[float]:
     return sizes
 
 
-def _search_cells(df: DataFrame, size: float, lon: str, lat: str) -> DataFrame:
+def _size_of(level: Column, sizes: Sequence[float]) -> Column:
+    # The same literal doubles for points and stops, so both fall in the same cells.
+    return F.element_at(F.array(*[F.lit(float(v)) for v in sizes]), (level + 1).cast("int"))
+
+
+def _cells_at(df: DataFrame, size: Column, lon: str, lat: str) -> DataFrame:
     return df.withColumn("x", F.floor((F.col(lon) + 180.0) / size).cast("long")).withColumn(
         "y", F.floor((F.col(lat) + 90.0) / size).cast("long")
     )
 
 
-def _block_bound(size: float) -> Column:
+def _block_bound(size: Column) -> Column:
     """Lower bound, in metres, on the distance from a point to any stop outside its 3×3 block.
 
     A stop outside the block differs from the point by at least the gap to
@@ -235,6 +263,22 @@ def _block_bound(size: float) -> Column:
     return F.least(lat_bound, lon_bound) - F.lit(_BOUND_MARGIN_M)
 
 
+def _radius_level(sizes: Sequence[float], radius_m: float) -> Column:
+    """First level at which a point's block bound can reach ``radius_m`` at its latitude.
+
+    The point lies inside the centre cell, so every gap is at least one cell.
+    """
+    if radius_m <= 0:
+        return F.lit(0)
+    level = F.lit(len(sizes))
+    cos_lat = F.cos(F.radians(F.col("latitude")))
+    for i in reversed(range(len(sizes))):
+        g = math.radians(min(sizes[i], 90.0))
+        reach = F.least(F.lit(EARTH_RADIUS_M * g), F.lit(EARTH_RADIUS_M) * F.asin(cos_lat * F.lit(math.sin(g))))
+        level = F.when(reach - F.lit(_BOUND_MARGIN_M) >= F.lit(float(radius_m)), F.lit(i)).otherwise(level)
+    return level
+
+
 def nearest_candidates(
     points: DataFrame,
     stops: DataFrame,
@@ -249,55 +293,108 @@ def nearest_candidates(
     stops and every stop closer than ``radius_m``; exact over all stops.
 
     ``points`` needs ``pk, longitude, latitude``. The search uses a pyramid
-    of grids whose cells grow ``growth`` times per level. A point is settled
-    at the first level where the 3×3 block around its cell holds ``k`` stops
-    closer than any stop outside the block can be, and that bound also
-    exceeds ``radius_m``. Only unsettled points go on, so dense areas finish
-    at the finest level and only remote points (or a network with fewer than
-    ``k`` stops) reach the coarse ones; the last level holds every stop.
-    Each level's verdict is checkpointed, which keeps plans short. Returns
-    pairs: the point columns, ``stop_cols``, ``bus_stop_longitude,
-    bus_stop_latitude`` and ``distance``.
+    of grids whose cells grow ``growth`` times per level, plus a last level
+    holding every stop. Stops are counted per 3×3 block at every level (one
+    row per occupied block), and each point starts at the first level whose
+    block holds ``k`` stops and whose bound can cover ``radius_m``. A point
+    is settled when its block holds ``k`` stops closer than any stop outside
+    the block can be, and that bound also exceeds ``radius_m``; otherwise it
+    moves one level up. Most points settle in the first round and the rest
+    one level later, and each round's verdict is checkpointed, which keeps
+    plans short. Returns pairs: the point columns, ``stop_cols``,
+    ``bus_stop_longitude, bus_stop_latitude`` and ``distance``.
     """
-    base_stops = stop_side(stops, stop_cols)
-    # Nine copies of every stop go to the join; decide once how to join them.
-    small = has_at_most(base_stops, max(broadcast_max_rows // 9, 1))
-    pending = points
+    sizes = _level_sizes(base_cell_deg, growth)
+    top = len(sizes)
+    # Every level copies the stops: derive them once.
+    base_stops = stop_side(stops, stop_cols).checkpoint()
+    copies = [
+        spread_over_ring(
+            _cells_at(base_stops, F.lit(float(size)), "bus_stop_longitude", "bus_stop_latitude"), 1
+        ).withColumn("level", F.lit(i))
+        for i, size in enumerate(sizes)
+    ]
+    copies.append(base_stops.select("*", F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"),
+                                    F.lit(top).alias("level")))
+    stop_copies = copies[0]
+    for c in copies[1:]:
+        stop_copies = stop_copies.unionByName(c)
+    # The copies are read in every round: materialise them once, then decide
+    # once whether they are small enough to broadcast.
+    stop_copies = stop_copies.checkpoint()
+    if has_at_most(stop_copies, 0):
+        # Without stops there is nothing to pair.
+        return _empty_pairs(points, base_stops)
+    small = has_at_most(stop_copies, broadcast_max_rows)
+    block_counts = stop_copies.groupBy("level", "x", "y").agg(F.count(F.lit(1)).alias("_n"))
+
+    def locate(df: DataFrame) -> DataFrame:
+        size = _size_of(F.col("level"), sizes)
+        located = _cells_at(df, size, "longitude", "latitude")
+        return located.withColumn("x", F.when(F.col("level") == top, F.lit(0).cast("long")).otherwise(F.col("x"))) \
+            .withColumn("y", F.when(F.col("level") == top, F.lit(0).cast("long")).otherwise(F.col("y")))
+
+    # Start level: the first level whose block holds k stops, and whose bound can reach the radius.
+    cols = points.columns
+    tried = locate(
+        points.select(*cols, F.explode(F.sequence(_radius_level(sizes, radius_m), F.lit(top))).alias("level"))
+    )
+    first = (
+        tried.join(block_counts, on=["level", "x", "y"], how="left")
+        .where((F.coalesce("_n", F.lit(0)) >= k) | (F.col("level") == top))
+        .groupBy("pk")
+        .agg(F.min("level").alias("level"))
+    )
+    parts = pair_partitions(points)
+    pending = points.join(first, on="pk", how="inner").repartition(parts, *POINT_GROUP).checkpoint()
     settled: list[DataFrame] = []
-    for size in [*_level_sizes(base_cell_deg, growth), None]:
-        if size is None:
-            # One cell spans the globe: every stop is a candidate.
-            p = pending.withColumn("x", F.lit(0).cast("long")).withColumn("y", F.lit(0).cast("long"))
-            s = base_stops.withColumn("x", F.lit(0).cast("long")).withColumn("y", F.lit(0).cast("long"))
-            pairs = join_on_cells(p, s, broadcast=small)
-            settled.append(_with_distance(pairs).drop("x", "y"))
-            break
-        p = _search_cells(pending, size, "longitude", "latitude")
-        s = spread_over_ring(_search_cells(base_stops, size, "bus_stop_longitude", "bus_stop_latitude"), 1)
-        pairs = _with_distance(join_on_cells(p, s, broadcast=small))
-        close = pairs.where(F.col("distance") < _block_bound(size)).groupBy("pk").agg(
-            F.count(F.lit(1)).alias("_close")
+    rounds = 0
+    while True:
+        rounds += 1
+        if rounds > top + 2:
+            raise RuntimeError("nearest-stop search did not settle every point")
+        p = locate(pending).withColumn(
+            "_bound",
+            F.when(F.col("level") == top, F.lit(float("inf"))).otherwise(_block_bound(_size_of(F.col("level"), sizes))),
         )
-        verdict = (
-            p.join(close, on="pk", how="left")
-            .select(
-                *pending.columns,
-                ((F.coalesce("_close", F.lit(0)) >= k) & (_block_bound(size) >= F.lit(float(radius_m)))).alias("_ok"),
-            )
+        pairs = _with_distance(join_on_cells(p, stop_copies, keys=("level", "x", "y"), broadcast=small))
+        # One window pass ranks each point's candidates and counts those proven
+        # nearer than anything outside the block.
+        ranked = rank_by_distance(pairs)
+        per_point = Window.partitionBy(*POINT_GROUP)
+        proven = F.count_if((F.col("rank") <= k) & (F.col("distance") < F.col("_bound"))).over(per_point)
+        ok = (F.col("level") == top) | ((proven >= k) & (F.col("_bound") >= F.lit(float(radius_m))))
+        needed = F.col("rank") <= k
+        if radius_m > 0:
+            needed = needed | (F.col("distance") < F.lit(float(radius_m)))
+        # The nearest candidate is always kept, so every point with a
+        # candidate carries its verdict into the checkpoint.
+        trimmed = (
+            ranked.select("*", ok.alias("_ok"), needed.alias("_needed"))
+            .where(F.col("_needed") | (F.col("rank") == 1))
+            .drop("x", "y", "level", "_bound", "rank")
+            .checkpoint()
+        )
+        settled.append(trimmed.where(F.col("_ok") & F.col("_needed")).drop("_ok", "_needed"))
+        done = trimmed.where("_ok").select("pk").distinct()
+        pending = (
+            pending.join(done, on="pk", how="left_anti")
+            .withColumn("level", F.col("level") + 1)
             .checkpoint()
         )
-        pending = verdict.where(~F.col("_ok")).drop("_ok")
         if pending.isEmpty():
-            settled.append(pairs.drop("x", "y"))
             break
-        done = verdict.where("_ok").select("pk")
-        settled.append(pairs.join(done, on="pk", how="left_semi").drop("x", "y"))
     out = settled[0]
     for extra in settled[1:]:
         out = out.unionByName(extra)
     return out
 
 
+def _empty_pairs(points: DataFrame, stops: DataFrame) -> DataFrame:
+    fields = points.schema.fields + stops.schema.fields + [T.StructField("distance", T.DoubleType())]
+    return points.sparkSession.createDataFrame([], T.StructType(fields))
+
+
 def _with_distance(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn(
         "distance", haversine_m("longitude", "latitude", "bus_stop_longitude", "bus_stop_latitude")

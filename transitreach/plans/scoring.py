@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitreach.config import BAND_EDGES_M, CITY_EXTENT, JOIN_CELL_DEG, NEAREST_K
+from transitreach.config import BAND_EDGES_M, NEAREST_K
 from transitreach.operators import spatial as sp
 from transitreach.operators.records import extract_stops
 from transitreach.operators.scoring import k_nearest, preview, score_points, score_report
@@ -19,7 +19,12 @@ from transitreach.operators.snapshots import post_states
 from transitreach.operators.stats import approx_quantiles, histogram
 from transitreach.plans.common import points, records, scoring_stops, written_json, written_parquet
 from transitreach.sources.files import SCORE_SCHEMA
-from transitreach.sources.tables import read_table
+
+
+# Finest search cells: small when only the nearest stops matter, and about
+# 2 km wide at the city's latitude when every stop within 2 km is needed.
+NEAREST_SEARCH_CELL_DEG = 0.01
+RADIUS_SEARCH_CELL_DEG = 0.03
 
 
 def score(points_df: DataFrame, stops: DataFrame, ring: int = 0) -> DataFrame:
@@ -30,7 +35,10 @@ def score(points_df: DataFrame, stops: DataFrame, ring: int = 0) -> DataFrame:
 
 def score_exact(points_df: DataFrame, stops: DataFrame) -> DataFrame:
     """Scored points with every stop considered: exact bands and exact nearest mean."""
-    pairs = sp.nearest_candidates(sp.distinct_points(points_df), stops, k=NEAREST_K, radius_m=BAND_EDGES_M[-1])
+    pairs = sp.nearest_candidates(
+        sp.distinct_points(points_df), stops, k=NEAREST_K, radius_m=BAND_EDGES_M[-1],
+        base_cell_deg=RADIUS_SEARCH_CELL_DEG,
+    )
     return score_report(score_points(pairs))
 
 
@@ -67,7 +75,9 @@ def point_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _nearest(spark: SparkSession, data_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
     pts = sp.distinct_points(points(spark, data_dir))
-    pairs = sp.nearest_candidates(pts, scoring_stops(records(spark, data_dir)), k=k)
+    pairs = sp.nearest_candidates(
+        pts, scoring_stops(records(spark, data_dir)), k=k, base_cell_deg=NEAREST_SEARCH_CELL_DEG
+    )
     return pts, k_nearest(pairs, k)
 
 
@@ -119,7 +129,9 @@ def stop_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population living within 100, 1,000 and 2,000 metres of each current stop."""
     stops = scoring_stops(records(spark, data_dir))
     pts = sp.distinct_points(points(spark, data_dir))
-    pairs = sp.nearest_candidates(pts, stops, k=0, radius_m=BAND_EDGES_M[-1])
+    pairs = sp.nearest_candidates(
+        pts, stops, k=0, radius_m=BAND_EDGES_M[-1], base_cell_deg=RADIUS_SEARCH_CELL_DEG
+    )
     people = F.col("population").cast("bigint") * F.col("m")
     d = F.col("distance")
     per_stop = pairs.groupBy("stop_group", "post").agg(
@@ -277,9 +289,3 @@ def stored_scores(spark: SparkSession, path: str) -> DataFrame:
     """Scores written by the scoring job, read back with their schema."""
     return spark.read.schema(SCORE_SCHEMA).json(path)
 
-
-__all__ = [
-    "CITY_EXTENT",
-    "JOIN_CELL_DEG",
-    "read_table",
-]
