@@ -51,3 +51,30 @@ def sequence_rows(
     return joined.withColumn(seq_col, F.col("_offset") + F.col("_idx") - F.col("_first") + 1).drop(
         "_part", "_idx", "_first", "_offset"
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    order_by: Sequence[str],
+    value: str,
+    out_col: str = "max_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the largest ``value`` among all rows strictly earlier in ``order_by`` order.
+
+    Rows are range-partitioned on the order; each partition takes the
+    maxima of all earlier partitions (one row per partition, broadcast) and
+    its own running maximum. Null for the first row.
+    """
+    n = _partitions(df, num_partitions)
+    tagged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    part_max = tagged.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = part_max.select("_part", F.max("_pmax").over(earlier_parts).alias("_carry"))
+    earlier_rows = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    inner = tagged.withColumn("_inner", F.max(value).over(earlier_rows))
+    return (
+        inner.join(F.broadcast(carry), on="_part", how="left")
+        .withColumn(out_col, F.greatest("_inner", "_carry"))
+        .drop("_part", "_inner", "_carry")
+    )

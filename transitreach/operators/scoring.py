@@ -76,9 +76,10 @@ def score_points(
     return agg.withColumn("score", F.ceil(F.try_divide(weighted.cast("double"), F.col("population").cast("double"))))
 
 
-def score_report(df: DataFrame) -> DataFrame:
-    """The scored-point columns in their output order and types."""
+def score_report(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The scored-point columns in their output order and types, after any ``extra`` columns."""
     return df.select(
+        *extra,
         F.col("population").cast("bigint").alias("population"),
         "longitude",
         "latitude",

@@ -242,3 +242,17 @@ DUPLICATE_STOP_LOCATIONS_SQL = f"""
 WITH {CURRENT_STOPS_CTE}
 SELECT longitude, latitude, count(*)::BIGINT AS posts FROM cur GROUP BY longitude, latitude HAVING count(*) >= 2
 """
+
+# Rows in landing order; a row is late when a row landed before it is more than a day newer.
+FEED_SNAPSHOT_COUNTS_SQL = """
+WITH ordered AS (
+  SELECT snapshot_at,
+         max(snapshot_at) OVER (ORDER BY received_at, landing_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM stop_records
+)
+SELECT snapshot_at,
+       count(*) FILTER (WHERE NOT coalesce(snapshot_at < prior - INTERVAL 1 DAY, false))::BIGINT AS records,
+       count(*) FILTER (WHERE coalesce(snapshot_at < prior - INTERVAL 1 DAY, false))::BIGINT AS dropped
+FROM ordered GROUP BY snapshot_at
+"""
