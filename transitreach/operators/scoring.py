@@ -1,8 +1,8 @@
 """Accessibility score: distance bands, weighted per-capita score, nearest-stop mean.
 
-Pairs arrive partitioned by the merged point ``(pk, m)``; the rank window
-and the per-point aggregate both partition on it, so after the join they
-need no further shuffle.
+Pairs arrive hash-partitioned by the merged point ``(pk, m)``; the rank
+window and the per-point aggregate group by ``(ph, pk, m)``, which that
+partitioning satisfies, so after the join they need no further shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def band_names(edges: Sequence[float] = BAND_EDGES_M) -> list[str]:
     return [f"{int(lo)}_{int(hi)}_stops" for lo, hi in zip(edges[:-1], edges[1:])]
 
 
-POINT_GROUP = ("pk", "m")
+# A merged point: hash of its key (so sorts compare longs), key, multiplicity.
+POINT_GROUP = ("ph", "pk", "m")
 
 
 def rank_by_distance(pairs: DataFrame, keys: Sequence[str] = POINT_GROUP, tie: Sequence[str] = STOP_ORDER) -> DataFrame:
@@ -57,7 +58,10 @@ def score_points(
     0; ``avg_3_distances`` is the mean of the ``k`` smallest distances when
     each is repeated ``m`` times, or of all of them if there are fewer.
     """
-    ranked = rank_by_distance(pairs)
+    # Equal distances give the same mean whichever stop ranks first, so the
+    # window sorts narrow rows on distance alone.
+    narrow = pairs.select(*POINT_GROUP, "population", "longitude", "latitude", "distance")
+    ranked = rank_by_distance(narrow, tie=())
     names = band_names(edges)
     m = F.col("m")
     take = _take(F.col("rank"), m, k)

@@ -27,8 +27,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 SHUFFLE_SALTS = 16
 
 POINT_KEYS = ("population", "longitude", "latitude")
-# Columns that identify a merged point in pair tables.
-POINT_GROUP = ("pk", "m")
+# Columns that identify a merged point in pair tables: a 64-bit hash of the
+# key first, so sorts compare longs, then the exact key and multiplicity.
+POINT_GROUP = ("ph", "pk", "m")
 
 
 def valid_points(points: DataFrame) -> DataFrame:
@@ -92,6 +93,7 @@ def distinct_points(points: DataFrame) -> DataFrame:
             F.first("latitude").alias("latitude"),
             F.count(F.lit(1)).alias("m"),
         )
+        .withColumn("ph", F.xxhash64("pk"))
         # m depends on pk only, so (pk, m) groups exactly like pk; being a
         # different key set, this exchange is not merged into the aggregate's
         # and keeps its partition count.
@@ -346,7 +348,7 @@ def nearest_candidates(
         .agg(F.min("level").alias("level"))
     )
     parts = pair_partitions(points)
-    pending = points.join(first, on="pk", how="inner").repartition(parts, *POINT_GROUP).checkpoint()
+    pending = points.join(first, on="pk", how="inner").repartition(parts, "pk", "m").checkpoint()
     settled: list[DataFrame] = []
     rounds = 0
     while True:

@@ -66,7 +66,9 @@ def run_points_stream_scoring(
             )
         )
         new_state = state.commit(upsert(old_state, merged, ["pk"]), epoch)
-        touched = new_state.join(arrived.select("pk"), on="pk", how="left_semi")
+        touched = new_state.join(arrived.select("pk"), on="pk", how="left_semi").withColumn(
+            "ph", F.xxhash64("pk")
+        )
         pairs = sp.cell_pairs(touched, stop_table, ring=0)
         fresh = score_report(score_points(pairs), extra=("pk",))
         scored.commit(upsert(previous(scored, epoch), fresh, ["pk"], deleted=arrived), epoch)
