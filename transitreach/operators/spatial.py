@@ -219,6 +219,9 @@ def cell_pairs(
 # candidate's distance and the proven lower bound.
 SEARCH_BASE_CELL_DEG = JOIN_CELL_DEG
 SEARCH_GROWTH = 4
+# Height of a search cell over its width, in degrees: the cosine of the study
+# area's latitude makes cells about square on the ground there.
+SEARCH_ASPECT = math.cos(math.radians((CITY_EXTENT.top + CITY_EXTENT.bottom) / 2))
 _BOUND_MARGIN_M = 0.01
 
 
@@ -236,13 +239,13 @@ def _size_of(level: Column, sizes: Sequence[float]) -> Column:
     return F.element_at(F.array(*[F.lit(float(v)) for v in sizes]), (level + 1).cast("int"))
 
 
-def _cells_at(df: DataFrame, size: Column, lon: str, lat: str) -> DataFrame:
-    return df.withColumn("x", F.floor((F.col(lon) + 180.0) / size).cast("long")).withColumn(
-        "y", F.floor((F.col(lat) + 90.0) / size).cast("long")
+def _cells_at(df: DataFrame, size_x: Column, size_y: Column, lon: str, lat: str) -> DataFrame:
+    return df.withColumn("x", F.floor((F.col(lon) + 180.0) / size_x).cast("long")).withColumn(
+        "y", F.floor((F.col(lat) + 90.0) / size_y).cast("long")
     )
 
 
-def _block_bound(size: Column) -> Column:
+def _block_bound(size_x: Column, size_y: Column) -> Column:
     """Lower bound, in metres, on the distance from a point to any stop outside its 3×3 block.
 
     A stop outside the block differs from the point by at least the gap to
@@ -250,10 +253,10 @@ def _block_bound(size: Column) -> Column:
     least R·g; a longitude gap of g (up to 90°) is at least
     R·asin(cos φ · sin g), the distance to the meridian g away.
     """
-    lat_lo = (F.col("y") - 1) * size - 90.0
-    lat_hi = (F.col("y") + 2) * size - 90.0
-    lon_lo = (F.col("x") - 1) * size - 180.0
-    lon_hi = (F.col("x") + 2) * size - 180.0
+    lat_lo = (F.col("y") - 1) * size_y - 90.0
+    lat_hi = (F.col("y") + 2) * size_y - 90.0
+    lon_lo = (F.col("x") - 1) * size_x - 180.0
+    lon_hi = (F.col("x") + 2) * size_x - 180.0
     gap_lat = F.least(F.col("latitude") - lat_lo, lat_hi - F.col("latitude"))
     gap_lon = F.least(F.col("longitude") - lon_lo, lon_hi - F.col("longitude"))
     # A block that reaches past ±180° misses stops across the antimeridian.
@@ -265,18 +268,19 @@ def _block_bound(size: Column) -> Column:
     return F.least(lat_bound, lon_bound) - F.lit(_BOUND_MARGIN_M)
 
 
-def _radius_level(sizes: Sequence[float], radius_m: float) -> Column:
+def _radius_level(sizes_x: Sequence[float], sizes_y: Sequence[float], radius_m: float) -> Column:
     """First level at which a point's block bound can reach ``radius_m`` at its latitude.
 
     The point lies inside the centre cell, so every gap is at least one cell.
     """
     if radius_m <= 0:
         return F.lit(0)
-    level = F.lit(len(sizes))
+    level = F.lit(len(sizes_x))
     cos_lat = F.cos(F.radians(F.col("latitude")))
-    for i in reversed(range(len(sizes))):
-        g = math.radians(min(sizes[i], 90.0))
-        reach = F.least(F.lit(EARTH_RADIUS_M * g), F.lit(EARTH_RADIUS_M) * F.asin(cos_lat * F.lit(math.sin(g))))
+    for i in reversed(range(len(sizes_x))):
+        gx = math.radians(min(sizes_x[i], 90.0))
+        gy = math.radians(min(sizes_y[i], 180.0))
+        reach = F.least(F.lit(EARTH_RADIUS_M * gy), F.lit(EARTH_RADIUS_M) * F.asin(cos_lat * F.lit(math.sin(gx))))
         level = F.when(reach - F.lit(_BOUND_MARGIN_M) >= F.lit(float(radius_m)), F.lit(i)).otherwise(level)
     return level
 
@@ -290,6 +294,7 @@ def nearest_candidates(
     growth: int = SEARCH_GROWTH,
     stop_cols: Sequence[str] = ("stop_group", "post"),
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    aspect: float = SEARCH_ASPECT,
 ) -> DataFrame:
     """For every point, a candidate set that provably holds its ``k`` nearest
     stops and every stop closer than ``radius_m``; exact over all stops.
@@ -307,12 +312,14 @@ def nearest_candidates(
     ``bus_stop_longitude, bus_stop_latitude`` and ``distance``.
     """
     sizes = _level_sizes(base_cell_deg, growth)
+    sizes_y = [v * aspect for v in sizes]
     top = len(sizes)
     # Every level copies the stops: derive them once.
     base_stops = stop_side(stops, stop_cols).checkpoint()
     copies = [
         spread_over_ring(
-            _cells_at(base_stops, F.lit(float(size)), "bus_stop_longitude", "bus_stop_latitude"), 1
+            _cells_at(base_stops, F.lit(float(size)), F.lit(float(sizes_y[i])), "bus_stop_longitude",
+                      "bus_stop_latitude"), 1
         ).withColumn("level", F.lit(i))
         for i, size in enumerate(sizes)
     ]
@@ -331,15 +338,15 @@ def nearest_candidates(
     block_counts = stop_copies.groupBy("level", "x", "y").agg(F.count(F.lit(1)).alias("_n"))
 
     def locate(df: DataFrame) -> DataFrame:
-        size = _size_of(F.col("level"), sizes)
-        located = _cells_at(df, size, "longitude", "latitude")
+        located = _cells_at(df, _size_of(F.col("level"), sizes), _size_of(F.col("level"), sizes_y),
+                            "longitude", "latitude")
         return located.withColumn("x", F.when(F.col("level") == top, F.lit(0).cast("long")).otherwise(F.col("x"))) \
             .withColumn("y", F.when(F.col("level") == top, F.lit(0).cast("long")).otherwise(F.col("y")))
 
     # Start level: the first level whose block holds k stops, and whose bound can reach the radius.
     cols = points.columns
     tried = locate(
-        points.select(*cols, F.explode(F.sequence(_radius_level(sizes, radius_m), F.lit(top))).alias("level"))
+        points.select(*cols, F.explode(F.sequence(_radius_level(sizes, sizes_y, radius_m), F.lit(top))).alias("level"))
     )
     first = (
         tried.join(block_counts, on=["level", "x", "y"], how="left")
@@ -357,9 +364,21 @@ def nearest_candidates(
             raise RuntimeError("nearest-stop search did not settle every point")
         p = locate(pending).withColumn(
             "_bound",
-            F.when(F.col("level") == top, F.lit(float("inf"))).otherwise(_block_bound(_size_of(F.col("level"), sizes))),
+            F.when(F.col("level") == top, F.lit(float("inf"))).otherwise(_block_bound(_size_of(F.col("level"), sizes), _size_of(F.col("level"), sizes_y))),
         )
         pairs = _with_distance(join_on_cells(p, stop_copies, keys=("level", "x", "y"), broadcast=small))
+        if k <= 0:
+            # Only the radius matters: a point is settled as soon as its block
+            # bound covers the radius, whatever its candidates.
+            ok_points = (F.col("level") == top) | (F.col("_bound") >= F.lit(float(radius_m)))
+            settled.append(
+                pairs.where(ok_points & (F.col("distance") < F.lit(float(radius_m))))
+                .drop("x", "y", "level", "_bound")
+            )
+            pending = p.where(~ok_points).select(*cols, (F.col("level") + 1).alias("level")).checkpoint()
+            if pending.isEmpty():
+                break
+            continue
         # One window pass ranks each point's candidates and counts those proven
         # nearer than anything outside the block.
         ranked = rank_by_distance(pairs)
