@@ -17,6 +17,7 @@ CASES = [
     ("nearest_stop_distance", scoring.nearest_stop_distance, scoring_sql.NEAREST_STOP_DISTANCE_SQL),
     ("population_coverage", scoring.population_coverage, scoring_sql.POPULATION_COVERAGE_SQL),
     ("stop_catchment", scoring.stop_catchment, scoring_sql.STOP_CATCHMENT_SQL),
+    ("underserved_cells", scoring.underserved_cells, scoring_sql.UNDERSERVED_CELLS_SQL),
     ("point_quarantine", scoring.point_quarantine, scoring_sql.POINT_QUARANTINE_SQL),
     ("repeated_points", scoring.repeated_points, scoring_sql.REPEATED_POINTS_SQL),
     ("cell_load", scoring.cell_load, scoring_sql.CELL_LOAD_SQL),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitreach.config import BAND_EDGES_M, NEAREST_K
 from transitreach.operators import spatial as sp
+from transitreach.operators.ordered import sequence_rows
 from transitreach.operators.records import extract_stops
 from transitreach.operators.scoring import k_nearest, preview, score_points, score_report
 from transitreach.operators.snapshots import post_states
@@ -125,6 +126,50 @@ def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A point is underserved when no current stop lies closer than this (metres):
+# the edge of the walking band of the score.
+UNDERSERVED_M = 1000.0
+
+
+def underserved_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join-grid cells ranked by the people who live 1,000 m or more from their nearest current stop.
+
+    A point counts as underserved when its exact nearest stop is at least
+    ``UNDERSERVED_M`` away, or when there is no stop at all. Per cell: all
+    points and people, the underserved ones, their share and the largest
+    nearest-stop distance. Only cells with an underserved point appear,
+    numbered 1.. by underserved population (then cell) so that the first
+    rows are where a new stop reaches the most people. The numbering is a
+    range-partitioned sequence, not a single-partition window.
+    """
+    near = sp.assign_grid(_nearest_distance(spark, data_dir))
+    people = F.col("population").cast("bigint") * F.col("m")
+    far = F.col("nearest_m").isNull() | (F.col("nearest_m") >= F.lit(UNDERSERVED_M))
+    cells = (
+        near.groupBy("x", "y")
+        .agg(
+            F.sum("m").alias("points"),
+            F.sum(people).alias("population"),
+            F.sum(F.when(far, F.col("m"))).alias("underserved_points"),
+            F.sum(F.when(far, people)).alias("underserved_population"),
+            F.max("nearest_m").alias("farthest_m"),
+        )
+        .where(F.col("underserved_points") > 0)
+        .withColumn("_order", -F.col("underserved_population"))
+    )
+    ranked = sequence_rows(cells, order_by=["_order", "x", "y"], seq_col="rank")
+    return ranked.select(
+        F.col("rank").cast("bigint").alias("rank"), "x", "y",
+        F.col("points").cast("bigint").alias("points"),
+        F.col("population").cast("bigint").alias("population"),
+        F.col("underserved_points").cast("bigint").alias("underserved_points"),
+        F.col("underserved_population").cast("bigint").alias("underserved_population"),
+        F.try_divide(F.col("underserved_population").cast("double"), F.col("population").cast("double"))
+        .alias("underserved_share"),
+        "farthest_m",
+    )
+
+
 def stop_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population living within 100, 1,000 and 2,000 metres of each current stop."""
     stops = scoring_stops(records(spark, data_dir))

@@ -166,6 +166,25 @@ SELECT b.band, coalesce(sum(x.m), 0)::BIGINT AS points, coalesce(sum(x.m * x.pop
 FROM bands b LEFT JOIN banded x USING (band) GROUP BY b.band
 """
 
+UNDERSERVED_CELLS_SQL = f"""
+WITH {_NEAREST},
+cells AS (
+  SELECT TRY_CAST(trunc((longitude - {_LEFT}) / {_CELL}) AS INTEGER) AS x,
+         TRY_CAST(trunc((latitude - {_BOTTOM}) / {_CELL}) AS INTEGER) AS y,
+         sum(m) AS points, sum(population * m) AS population,
+         sum(m) FILTER (WHERE nearest_m IS NULL OR nearest_m >= 1000) AS underserved_points,
+         sum(population * m) FILTER (WHERE nearest_m IS NULL OR nearest_m >= 1000) AS underserved_population,
+         max(nearest_m) AS farthest_m
+  FROM nearest GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY underserved_population DESC, x ASC NULLS FIRST, y ASC NULLS FIRST)::BIGINT AS rank,
+       x, y, points::BIGINT AS points, population::BIGINT AS population,
+       underserved_points::BIGINT AS underserved_points, underserved_population::BIGINT AS underserved_population,
+       CASE WHEN population = 0 THEN NULL ELSE underserved_population::DOUBLE / population END AS underserved_share,
+       farthest_m
+FROM cells WHERE underserved_points > 0
+"""
+
 STOP_CATCHMENT_SQL = f"""
 WITH {SCORING_INPUTS_CTE},
 {_ALL_PAIRS}
