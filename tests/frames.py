@@ -66,6 +66,14 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
+# Most leftover rows paired by closeness after the sorted comparison.
+_REMATCH_MAX = 2000
+
+
+def _same_row(g, w, rel: float, abs_: float) -> bool:
+    return all(_close(a, b, rel, abs_) for a, b in zip(g, w))
+
+
 def assert_same_rows(got, want, rel: float = 1e-9, abs_: float = 1e-6, limit: int = 5) -> None:
     gcols, grows = got
     wcols, wrows = want
@@ -77,4 +85,16 @@ def assert_same_rows(got, want, rel: float = 1e-9, abs_: float = 1e-6, limit: in
     for g, w in zip(gs, ws):
         if not all(_close(a, b, rel, abs_) for a, b in zip(g, w)):
             bad.append((g, w))
+    if bad and len(bad) <= _REMATCH_MAX:
+        # Rows whose floats agree to the sort key's rounding may sort in
+        # either order: pair the leftovers by closeness instead of position.
+        spare = [w for _, w in bad]
+        unmatched = []
+        for g, _ in bad:
+            hit = next((i for i, w in enumerate(spare) if _same_row(g, w, rel, abs_)), None)
+            if hit is None:
+                unmatched.append(g)
+            else:
+                spare.pop(hit)
+        bad = list(zip(unmatched, spare))
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:limit]}"

@@ -28,6 +28,7 @@ CASES = [
     ("avg_distance_histogram", scoring.avg_distance_histogram, scoring_sql.AVG_DISTANCE_HISTOGRAM_SQL),
     ("score_preview", scoring.score_preview, scoring_sql.SCORE_PREVIEW_SQL),
     ("scores_by_snapshot", scoring.scores_by_snapshot, scoring_sql.SCORES_BY_SNAPSHOT_SQL),
+    ("score_change_by_snapshot", scoring.score_change_by_snapshot, scoring_sql.SCORE_CHANGE_BY_SNAPSHOT_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ the flagship score needs a single shuffle of the points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitreach.config import BAND_EDGES_M, NEAREST_K
@@ -16,7 +16,7 @@ from transitreach.operators import spatial as sp
 from transitreach.operators.ordered import sequence_rows
 from transitreach.operators.records import extract_stops
 from transitreach.operators.scoring import k_nearest, preview, score_points, score_report
-from transitreach.operators.snapshots import post_states
+from transitreach.operators.snapshots import post_states, snapshot_index
 from transitreach.operators.stats import approx_quantiles, histogram
 from transitreach.plans.common import points, records, scoring_stops, written_json, written_parquet
 from transitreach.sources.files import SCORE_SCHEMA
@@ -298,6 +298,20 @@ def snapshot_stops(recs: DataFrame) -> DataFrame:
     return post_states(extract_stops(recs)).select("snapshot_at", "stop_group", "post", "longitude", "latitude")
 
 
+def _point_scores_by_snapshot(pts: DataFrame, stops: DataFrame) -> DataFrame:
+    """Own-cell score of every point paired in each snapshot: ``snapshot_at, pk, score``.
+
+    A point without a stop in its cell in a snapshot has no row there.
+    """
+    pairs = sp.cell_pairs(pts, stops, ring=0)
+    d = F.col("distance")
+    return pairs.groupBy("snapshot_at", "pk").agg(
+        F.first("population").alias("population"),
+        ((F.count_if(d < 100) * 10 + F.count_if((d >= 100) & (d < 1000)) * 5 + F.count_if((d >= 1000) & (d < 2000)))
+         * F.first("m")).alias("weighted"),
+    ).withColumn("score", F.ceil(F.try_divide(F.col("weighted").cast("double"), F.col("population").cast("double"))))
+
+
 def scores_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's score against the stop network of every feed snapshot, in one pass.
 
@@ -306,13 +320,7 @@ def scores_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recs = records(spark, data_dir)
     stops = snapshot_stops(recs)
-    pairs = sp.cell_pairs(sp.distinct_points(points(spark, data_dir)), stops, ring=0)
-    d = F.col("distance")
-    per_point = pairs.groupBy("snapshot_at", "pk").agg(
-        F.first("population").alias("population"),
-        ((F.count_if(d < 100) * 10 + F.count_if((d >= 100) & (d < 1000)) * 5 + F.count_if((d >= 1000) & (d < 2000)))
-         * F.first("m")).alias("weighted"),
-    ).withColumn("score", F.ceil(F.try_divide(F.col("weighted").cast("double"), F.col("population").cast("double"))))
+    per_point = _point_scores_by_snapshot(sp.distinct_points(points(spark, data_dir)), stops)
     per_snap = per_point.groupBy("snapshot_at").agg(
         F.count(F.lit(1)).alias("scored_points"),
         F.coalesce(F.sum("score"), F.lit(0)).alias("score_sum"),
@@ -330,6 +338,62 @@ def scores_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_change_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per point, the first feed snapshot at which its own-cell score differs from the snapshot before.
+
+    A point is scored in a snapshot when a stop of that snapshot lies in its
+    cell. Its score changes when the value differs (null-safe) between two
+    consecutive snapshots, when it gains its first stop (unscored before),
+    or when it loses its last one (unscored after). Changes are found from
+    each point's own scored snapshots with ``lag``/``lead``, so no point is
+    crossed with every snapshot and a window holds at most one row per
+    snapshot. Every distinct valid point appears; ``changed_at`` is null
+    when its score never changes.
+    """
+    recs = records(spark, data_dir)
+    snaps = snapshot_index(recs)
+    last = snaps.agg(F.max("idx")).first()[0] or 0
+    pts = sp.distinct_points(points(spark, data_dir))
+    scored = _point_scores_by_snapshot(pts, snapshot_stops(recs)).join(snaps, on="snapshot_at", how="inner")
+    w = Window.partitionBy("pk").orderBy("idx")
+    idx, score = F.col("idx"), F.col("score").cast("bigint")
+    prev_idx, prev_score, next_idx = F.lag("idx").over(w), F.lag(score).over(w), F.lead("idx").over(w)
+
+    def change(at: Column, scored_before: bool, before: Column, scored_after: bool, after: Column) -> Column:
+        return F.struct(
+            at.alias("idx"), F.lit(scored_before).alias("scored_before"), before.alias("score_before"),
+            F.lit(scored_after).alias("scored_after"), after.alias("score_after"),
+        )
+
+    no_score = F.lit(None).cast("bigint")
+    # At this snapshot: the point arrives after an unscored snapshot, or its score moves.
+    here = F.when(
+        (prev_idx.isNull() & (idx > 1)) | (prev_idx < idx - 1), change(idx, False, no_score, True, score)
+    ).when((prev_idx == idx - 1) & ~score.eqNullSafe(prev_score), change(idx, True, prev_score, True, score))
+    # At the next snapshot: the point loses its stops.
+    after = F.when(
+        (next_idx.isNull() | (next_idx > idx + 1)) & (idx < F.lit(last)),
+        change(idx + 1, True, score, False, no_score),
+    )
+    first = (
+        scored.select("pk", F.least(here, after).alias("_c"))
+        .where(F.col("_c").isNotNull())
+        .groupBy("pk")
+        .agg(F.min("_c").alias("_c"))
+    )
+    at = snaps.select(F.col("idx").alias("_at"), F.col("snapshot_at").alias("changed_at"))
+    return (
+        pts.join(first, on="pk", how="left")
+        .join(at, F.col("_c.idx") == F.col("_at"), how="left")
+        .select(
+            "population", "longitude", "latitude", "changed_at",
+            F.col("_c.scored_before").alias("scored_before"), F.col("_c.score_before").alias("score_before"),
+            F.col("_c.scored_after").alias("scored_after"), F.col("_c.score_after").alias("score_after"),
+            (F.col("_c.score_after") - F.col("_c.score_before")).alias("score_change"),
+        )
+    )
+
+
 def stored_scores(spark: SparkSession, path: str) -> DataFrame:
     """Scores written by the scoring job, read back with their schema."""
     return spark.read.schema(SCORE_SCHEMA).json(path)

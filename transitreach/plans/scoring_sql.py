@@ -328,3 +328,50 @@ SELECT snaps.snapshot_at, coalesce(stop_counts.stops, 0)::BIGINT AS stops,
        coalesce(per_snap.null_scores, 0)::BIGINT AS null_scores
 FROM snaps LEFT JOIN stop_counts USING (snapshot_at) LEFT JOIN per_snap USING (snapshot_at)
 """
+
+SCORE_CHANGE_BY_SNAPSHOT_SQL = f"""
+WITH {POST_STATES_CTE},
+{POINTS_CTE},
+stp AS (
+  SELECT snapshot_at, stop_group, post, longitude AS slon, latitude AS slat,
+         {_cell('longitude', _LEFT)} AS x, {_cell('latitude', _BOTTOM)} AS y
+  FROM states
+),
+per_point AS (
+  SELECT s.snapshot_at, p.population, p.longitude, p.latitude,
+    any_value(p.m) * (10 * count(*) FILTER (WHERE {_D} < 100)
+                      + 5 * count(*) FILTER (WHERE {_D} >= 100 AND {_D} < 1000)
+                      + count(*) FILTER (WHERE {_D} >= 1000 AND {_D} < 2000)) AS weighted
+  FROM pts p JOIN stp s ON p.x = s.x AND p.y = s.y
+  GROUP BY s.snapshot_at, p.population, p.longitude, p.latitude
+),
+scored AS (
+  SELECT snapshot_at, population, longitude, latitude,
+         CASE WHEN population = 0 THEN NULL ELSE CAST(ceil(weighted::DOUBLE / population) AS BIGINT) END AS score
+  FROM per_point
+),
+grid AS (
+  SELECT p.population, p.longitude, p.latitude, sn.idx, sn.snapshot_at,
+         sc.snapshot_at IS NOT NULL AS is_scored, sc.score
+  FROM pts p CROSS JOIN snaps sn
+  LEFT JOIN scored sc ON sc.snapshot_at = sn.snapshot_at AND sc.population = p.population
+                     AND sc.longitude = p.longitude AND sc.latitude = p.latitude
+),
+steps AS (
+  SELECT *, lag(is_scored) OVER w AS prev_scored, lag(score) OVER w AS prev_score
+  FROM grid WINDOW w AS (PARTITION BY population, longitude, latitude ORDER BY idx)
+),
+firsts AS (
+  SELECT population, longitude, latitude, min(idx) AS idx
+  FROM steps
+  WHERE prev_scored IS NOT NULL AND (prev_scored <> is_scored OR prev_score IS DISTINCT FROM score)
+  GROUP BY population, longitude, latitude
+)
+SELECT p.population, p.longitude, p.latitude, st.snapshot_at AS changed_at,
+       st.prev_scored AS scored_before, st.prev_score AS score_before,
+       st.is_scored AS scored_after, st.score AS score_after, st.score - st.prev_score AS score_change
+FROM pts p
+LEFT JOIN firsts f ON f.population = p.population AND f.longitude = p.longitude AND f.latitude = p.latitude
+LEFT JOIN steps st ON st.population = f.population AND st.longitude = f.longitude AND st.latitude = f.latitude
+                  AND st.idx = f.idx
+"""
