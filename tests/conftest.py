@@ -63,6 +63,15 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_rows() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables beside the sample scales")
+    return path
+
+
 def duck_for(data_dir: str):
     import duckdb
 
