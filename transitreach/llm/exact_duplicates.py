@@ -12,23 +12,16 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitreach.llm.tables import save
+from transitreach.llm.text_statistics import BLANKS, without
 
 #: Counters of a summary. A digest in more than a 512th of all rows can't be missed.
 COUNTERS = 1024
 
 
-def without_blanks(text: Column) -> Column:
-    """The text less its blanks, tabs, line feeds, vertical tabs, form feeds and carriage returns; null is empty."""
-    text = F.coalesce(text, F.lit(""))
-    for blank in " \n\t\r\v\f":
-        text = F.replace(text, F.lit(blank), F.lit(""))
-    return text
-
-
 def frequent_digests(digests: DataFrame) -> DataFrame:
     """At most COUNTERS values of `digest`, among them every one in over 2 / COUNTERS of the rows."""
 
@@ -58,7 +51,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     digests = save(
         docs.select(
             "doc_id",
-            F.sha2(without_blanks(F.col("text")).cast("binary"), 256).alias("digest"),
+            F.sha2(without(F.col("text"), BLANKS).cast("binary"), 256).alias("digest"),
             F.struct(
                 (-F.coalesce(F.char_length("text"), F.lit(0))).alias("shortness"), F.col("doc_id").alias("keep_id")
             ).alias("rank"),

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitreach.llm.chat import rotate_perspectives
 from transitreach.llm.exact_duplicates import exact_duplicates
+from transitreach.llm.mixing import DOMAIN_TARGETS, label_domains, mix_to_targets
 from transitreach.llm.near_duplicates import near_duplicates
 from transitreach.llm.packing import pack
-from transitreach.llm.tables import documents
+from transitreach.llm.quality_rules import apply_quality_rules
+from transitreach.llm.tables import documents, labels
 from transitreach.llm.token_counts import token_counts
 
 
@@ -32,3 +35,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with equal texts, and the one of each group that stays."""
     return exact_duplicates(documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of all documents, and whether the learned rules keep them."""
+    return apply_quality_rules(documents(spark, data_dir), labels(spark, data_dir))
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates under which good prose makes 87% of all tokens, poor text 8% and toxic text 5%."""
+    return mix_to_targets(documents(spark, data_dir), label_domains(labels(spark, data_dir)), DOMAIN_TARGETS)
+
+
+def rotated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training example from each participant's point of view."""
+    return rotate_perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"))

@@ -17,3 +17,8 @@ def save(frame: DataFrame, purpose: str) -> DataFrame:
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table of a data folder."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `labels` table of a data folder."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
