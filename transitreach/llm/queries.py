@@ -13,6 +13,7 @@ from transitreach.llm.packing import pack
 from transitreach.llm.quality_rules import apply_quality_rules
 from transitreach.llm.tables import documents, labels
 from transitreach.llm.token_counts import token_counts
+from transitreach.llm.toxicity import score_toxicity
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,12 @@ def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def rotated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training example from each participant's point of view."""
     return rotate_perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of them, by a checksum of their ids, is held out from learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    scored = score_toxicity(documents(spark, data_dir), labels(spark, data_dir).where(~held_out))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )

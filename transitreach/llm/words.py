@@ -70,24 +70,35 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         first = last
 
 
-def word_hashes(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the index of the first word of each row (one more at the end)."""
-    if not len(content):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    blank = _BLANK[content]
-    inside = ~blank
-    starts = inside.copy()
-    starts[1:] &= blank[:-1]
-    cuts = offsets[:-1][np.diff(offsets) > 0]
+def word_spans(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word in order, and the index of the first word of each row (one more at the end)."""
+    inside = ~_BLANK[content]
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    cuts = offsets[(offsets > 0) & (offsets < len(content))]
     starts[cuts] = inside[cuts]
-    ends = inside.copy()
-    ends[:-1] &= blank[1:]
-    ends[cuts[1:] - 1] = inside[cuts[1:] - 1]
-    begin, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = powers(len(content) + 1)
+    ends[cuts - 1] = inside[cuts - 1]
+    begin = np.flatnonzero(starts)
+    return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, offsets)
+
+
+def hash_sums(content: np.ndarray) -> np.ndarray:
+    """Prefix sums of the lower-cased bytes times powers of the hash base."""
     total = np.zeros(len(content) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[content] * up[: len(content)], out=total[1:])
-    return mix((total[end] - total[begin]) * down[begin]), np.searchsorted(begin, offsets)
+    np.cumsum(_LOWER[content] * powers(len(content) + 1)[0][: len(content)], out=total[1:])
+    return total
+
+
+def span_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes that depends on its lower-cased content alone."""
+    return mix((sums[end] - sums[begin]) * powers(len(sums))[1][begin])
+
+
+def word_hashes(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and the index of the first word of each row (one more at the end)."""
+    begin, end, first = word_spans(content, offsets)
+    return span_hashes(hash_sums(content), begin, end), first
 
 
 def shingle_sets(content: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
