@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transitreach.llm.chat import rotate_perspectives
 from transitreach.llm.exact_duplicates import exact_duplicates
+from transitreach.llm.language_model import score_texts
 from transitreach.llm.mixing import DOMAIN_TARGETS, label_domains, mix_to_targets
 from transitreach.llm.near_duplicates import near_duplicates
 from transitreach.llm.packing import pack
@@ -60,3 +61,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents; a seventh of them, by a checksum of their ids, is held out from learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    return score_texts(documents(spark, data_dir), held_out)

@@ -50,13 +50,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of whole rows of about SLICE_BYTES of text.
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into runs of whole rows of about `size` bytes of text.
 
     Yields the rows, the UTF-8 bytes of their texts joined, and the row offsets
     in them. A null text counts as empty; a longer text comes alone and whole.
     """
-    texts = pc.fill_null(batch.column(column), "")
+    texts = pc.fill_null(batch.column("text"), "")
     if not len(texts):
         return
     wide = pa.types.is_large_string(texts.type)
@@ -65,7 +65,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     content = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         yield batch.slice(first, last - first), content[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
