@@ -12,6 +12,7 @@ from transitreach.llm.mixing import DOMAIN_TARGETS, label_domains, mix_to_target
 from transitreach.llm.near_duplicates import near_duplicates
 from transitreach.llm.packing import pack
 from transitreach.llm.quality_rules import apply_quality_rules
+from transitreach.llm.repeated_passages import remove_repeats
 from transitreach.llm.tables import documents, labels
 from transitreach.llm.token_counts import token_counts
 from transitreach.llm.toxicity import score_toxicity
@@ -67,3 +68,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of all documents; a seventh of them, by a checksum of their ids, is held out from learning."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     return score_texts(documents(spark, data_dir), held_out)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is repeated passages of 200 bytes or more, and a digest of the rest."""
+    return remove_repeats(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256")
+    )

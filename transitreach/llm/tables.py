@@ -22,3 +22,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `labels` table of a data folder."""
     return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose doc_id is in `chosen`."""
+    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)

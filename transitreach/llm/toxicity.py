@@ -218,3 +218,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, score double, evidence array<struct<doc_id:long,similarity:double,toxic:double>>"
     )
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose toxicity score is below the threshold; no row moves."""
+    index = docs.sparkSession.sparkContext.broadcast(build_index(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = index.value
+        for batch in batches:
+            for rows, content, offsets in text_slices(batch):
+                found = _count_terms(examples.vocabulary, content, offsets)
+                yield rows.filter(pa.array([examples.score(*text)[0] < threshold for text in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
