@@ -8,8 +8,8 @@ compared exhaustively, by 4-bit sketches of the tokens; larger ones branch again
 Pairs that look similar are confirmed on the full shingle sets.
 
 A group of thousands of copies would give millions of pairs. Inside a node only the
-strongest link of each document is proposed at first, a maximum spanning forest;
-only documents of different confirmed classes are paired afterwards.
+strongest link of each document is proposed at first, a maximum spanning forest.
+Afterwards every node proposes the most similar pairs between any two classes that are still apart.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ MAX_DEPTH = 16
 LEAF_ROWS = 4096
 SMALL_LEAF = 32
 SKETCH_MARGIN = 0.12
+#: Most similar pairs that a node proposes between two classes.
+CLASS_PAIRS = 8
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _MATCHES = np.array([(x & 15 == 0) + (x >> 4 == 0) for x in range(256)], dtype=np.uint8)
@@ -227,14 +229,19 @@ def _compare(similarity: float, forest: bool):
 
     def compare(doc: np.ndarray, label: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not forest:
-            a, b = [], []
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
             for k in range(len(doc) - 1):
-                near = _similar(sketch[k], size[k], sketch[k + 1 :], size[k + 1 :], similarity) > 0
-                near &= label[k + 1 :] != label[k]
-                other = doc[k + 1 :][near]
-                a.append(np.full(len(other), doc[k]))
-                b.append(other)
-            return np.concatenate(a), np.concatenate(b)
+                estimate = _similar(sketch[k], size[k], sketch[k + 1 :], size[k + 1 :], similarity)
+                other = np.flatnonzero((estimate > 0) & (label[k + 1 :] != label[k]))
+                found.append((np.full(len(other), k), other + k + 1, estimate[other]))
+            a, b, estimate = (np.concatenate(part) for part in zip(*found, strict=True))
+            low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+            order = np.lexsort((-estimate, high, low))
+            low, high = low[order], high[order]
+            new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(order)]
+            start = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+            best = order[np.arange(len(order)) - start < CLASS_PAIRS]
+            return doc[a[best]], doc[b[best]]
         best, parent = np.zeros(len(doc)), np.full(len(doc), -1)
         outside = np.ones(len(doc), dtype=bool)
         for _ in range(len(doc)):
