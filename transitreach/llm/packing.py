@@ -8,6 +8,7 @@ the cheapest sequence that still has room for it.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitreach.llm.token_counts import byte_letters
 from transitreach.llm.words import text_slices
 
 SEQUENCE_TOKENS = 4096
@@ -24,31 +26,48 @@ ATTENTION_TOKENS = 6144
 #: Bytes of text that are packed together, about 600 sequences.
 GROUP_BYTES = 8 << 20
 #: Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 
 _encoders: dict[int, "WordEncoder"] = {}
 
 
-class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space and never join words."""
+class WordEncoder(dict):
+    """Encodes texts word by word, for byte-level tokenizers that lower-case, drop white space and never join words.
+
+    As a dict it maps the UTF-8 words seen so far to their ids, as 32-bit little-endian integers.
+    """
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.split = self.tokenizer.model.tokenize
+        self.letters = dict(enumerate(byte_letters()))
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as 32-bit little-endian integers."""
-        words = text.split()
-        new = [word for word in set(words) if word not in self.known]
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, dtype="<u4").tobytes()) for word, x in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        """The ids of a UTF-8 text."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = self.encode_word(word)
+        return ids
+
+    def encode_word(self, word: bytes) -> bytes:
+        """The ids of one word. A run of Latin letters is one piece for the model, and so are the stops after it."""
+        letters = word.rstrip(b".,!?")
+        if letters.isalpha():  # ASCII letters stand for themselves in the vocabulary
+            piece = letters.lower().decode()
+        elif (text := letters.decode()).isalpha() and max(text) < "\u0130":
+            piece = text.lower().encode().decode("latin-1").translate(self.letters)
+        else:
+            return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        ids = array("I", [token.id for token in self.split(piece)])
+        if len(letters) < len(word):
+            ids.extend(token.id for token in self.split(word[len(letters) :].decode()))
+        return ids.tobytes()
 
 
 def assign(lengths: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
