@@ -1,7 +1,8 @@
 """Row numbering over a total order without a single-partition window.
 
-Rows are range-partitioned on the order key and sorted inside each
-partition; each row's position inside its partition plus the row counts of
+Rows are range-partitioned on the order key, sorted inside each partition and
+written once with their partition and position: Spark samples the partition bounds anew
+for every use of a range partitioning, so two uses of the plan may cut it differently. Each row's position inside its partition plus the row counts of
 all earlier partitions gives its number. Only one row per (partition, group)
 is combined on the side, so no task ever holds a whole group.
 """
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitreach.sources.workspace import write_and_read
+
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -42,6 +45,7 @@ def sequence_rows(
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PART_SHIFT)
     )
+    tagged = write_and_read(tagged, "numbered")
     counts = tagged.groupBy("_part", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -67,7 +71,7 @@ def running_max_before(
     its own running maximum. Null for the first row.
     """
     n = _partitions(df, num_partitions)
-    tagged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+    tagged = write_and_read(df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()), "ordered")
     part_max = tagged.groupBy("_part").agg(F.max(value).alias("_pmax"))
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = part_max.select("_part", F.max("_pmax").over(earlier_parts).alias("_carry"))

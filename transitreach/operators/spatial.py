@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from transitreach.config import CITY_EXTENT, EARTH_RADIUS_M, JOIN_CELL_DEG
 from transitreach.functions.geo import grid_index, haversine_m, is_finite
 from transitreach.operators.scoring import rank_by_distance
+from transitreach.sources.workspace import checkpoint
 
 # Largest number of stop copies broadcast to every task; beyond it the join
 # shuffles both sides with a salt.
@@ -150,8 +151,8 @@ def spread_over_ring(df: DataFrame, ring: int, x: str = "x", y: str = "y") -> Da
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that plus one."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; every task sends one partial count."""
+    return df.count() <= max_rows
 
 
 def join_on_cells(
@@ -315,7 +316,7 @@ def nearest_candidates(
     sizes_y = [v * aspect for v in sizes]
     top = len(sizes)
     # Every level copies the stops: derive them once.
-    base_stops = stop_side(stops, stop_cols).checkpoint()
+    base_stops = checkpoint(stop_side(stops, stop_cols))
     copies = [
         spread_over_ring(
             _cells_at(base_stops, F.lit(float(size)), F.lit(float(sizes_y[i])), "bus_stop_longitude",
@@ -330,7 +331,7 @@ def nearest_candidates(
         stop_copies = stop_copies.unionByName(c)
     # The copies are read in every round: materialise them once, then decide
     # once whether they are small enough to broadcast.
-    stop_copies = stop_copies.checkpoint()
+    stop_copies = checkpoint(stop_copies)
     if has_at_most(stop_copies, 0):
         # Without stops there is nothing to pair.
         return _empty_pairs(points, base_stops)
@@ -355,7 +356,7 @@ def nearest_candidates(
         .agg(F.min("level").alias("level"))
     )
     parts = pair_partitions(points)
-    pending = points.join(first, on="pk", how="inner").repartition(parts, "pk", "m").checkpoint()
+    pending = checkpoint(points.join(first, on="pk", how="inner").repartition(parts, "pk", "m"))
     settled: list[DataFrame] = []
     rounds = 0
     while True:
@@ -375,7 +376,7 @@ def nearest_candidates(
                 pairs.where(ok_points & (F.col("distance") < F.lit(float(radius_m))))
                 .drop("x", "y", "level", "_bound")
             )
-            pending = p.where(~ok_points).select(*cols, (F.col("level") + 1).alias("level")).checkpoint()
+            pending = checkpoint(p.where(~ok_points).select(*cols, (F.col("level") + 1).alias("level")))
             if pending.isEmpty():
                 break
             continue
@@ -390,18 +391,15 @@ def nearest_candidates(
             needed = needed | (F.col("distance") < F.lit(float(radius_m)))
         # The nearest candidate is always kept, so every point with a
         # candidate carries its verdict into the checkpoint.
-        trimmed = (
+        trimmed = checkpoint(
             ranked.select("*", ok.alias("_ok"), needed.alias("_needed"))
             .where(F.col("_needed") | (F.col("rank") == 1))
             .drop("x", "y", "level", "_bound", "rank")
-            .checkpoint()
         )
         settled.append(trimmed.where(F.col("_ok") & F.col("_needed")).drop("_ok", "_needed"))
         done = trimmed.where("_ok").select("pk").distinct()
-        pending = (
-            pending.join(done, on="pk", how="left_anti")
-            .withColumn("level", F.col("level") + 1)
-            .checkpoint()
+        pending = checkpoint(
+            pending.join(done, on="pk", how="left_anti").withColumn("level", F.col("level") + 1)
         )
         if pending.isEmpty():
             break

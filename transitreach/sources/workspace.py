@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,6 +40,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return _join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut the frame's lineage with a reliable checkpoint, setting up the folder first where that is allowed."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def write_and_read(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write the frame as a table under the checkpoint folder and read it back, so that every use sees the same rows."""
+    path = new_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitreach.operators import raster
 from transitreach.sources import png
 from transitreach.sources.tables import SCHEMAS
+from transitreach.sources.workspace import checkpoint
 from transitreach.streaming.tables import read_epochs, write_epoch
 
 POINTS_SCHEMA = "image_id string, population int, longitude double, latitude double"
@@ -31,10 +32,10 @@ def run_density_files_stream(
     """
     base = out_dir.rstrip("/")
     entries = raster.palette_entries(palette)
-    ext = extents.checkpoint()
+    ext = checkpoint(extents)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        lines = png.decode_scan_lines(batch).checkpoint()
+        lines = checkpoint(png.decode_scan_lines(batch))
         write_epoch(png.decode_failures(lines), f"{base}/undecodable", epoch)
         pixels = png.scan_lines_to_pixels(lines)
         levels = pixels.withColumn("level", raster.nearest_level(entries).cast("int")).select(

@@ -15,6 +15,7 @@ from transitreach.operators import spatial as sp
 from transitreach.operators.scoring import score_points, score_report
 from transitreach.sources.files import SCORE_SCHEMA
 from transitreach.sources.tables import SCHEMAS
+from transitreach.sources.workspace import checkpoint
 from transitreach.streaming.tables import VersionedTable, upsert, write_epoch
 
 STATE_SCHEMA = "pk string, population int, longitude double, latitude double, m bigint"
@@ -38,7 +39,7 @@ def run_points_stream_scoring(
     base = out_dir.rstrip("/")
     state = VersionedTable(spark, f"{base}/multiplicity", STATE_SCHEMA)
     scored = VersionedTable(spark, f"{base}/scores", SCORED_SCHEMA)
-    stop_table = stops.select("stop_group", "post", "longitude", "latitude").checkpoint()
+    stop_table = checkpoint(stops.select("stop_group", "post", "longitude", "latitude"))
 
     def previous(table: VersionedTable, epoch: int) -> DataFrame:
         earlier = [v for v in table.versions() if v < epoch]
