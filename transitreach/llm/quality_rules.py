@@ -8,6 +8,7 @@ rows kept apart from its growth. The result is an ordered Spark conditional expr
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -74,13 +75,14 @@ def learn_rules(measured: DataFrame) -> list[Rule]:
     """
     names = list(FEATURES)
     measured = save(measured, "statistics")
-    points = [k / 48 for k in range(48)]
+    points = [k / 48 for k in range(49)]
     cuts = (
         measured.groupBy("good")
         .agg(*(F.percentile_approx(F.expr(FEATURES[name]), points, 1000).alias(f"c{k}") for k, name in enumerate(names)))
         .collect()
     )
-    thresholds = [sorted({cut for row in cuts for cut in row[f"c{k}"] or []}) for k in range(len(names))]
+    values = [sorted({value for row in cuts for value in row[f"c{k}"] or []}) for k in range(len(names))]
+    thresholds = [[(low + high) / 2 for low, high in pairwise(found)] for found in values]
     bins = F.array(
         *(
             F.struct(F.lit(k).alias("feature"), _bin(F.expr(FEATURES[name]), values).alias("bin"))
