@@ -9,7 +9,8 @@ Pairs that look similar are confirmed on the full shingle sets.
 
 A group of thousands of copies would give millions of pairs. Inside a node only the
 strongest link of each document is proposed at first, a maximum spanning forest.
-Afterwards every node proposes the most similar pairs between any two classes that are still apart.
+Afterwards every node proposes the most similar pairs between any two classes that are still apart,
+and more of them in every further pass, until the classes have joined or no pair is left untried.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ MAX_DEPTH = 16
 LEAF_ROWS = 4096
 SMALL_LEAF = 32
 SKETCH_MARGIN = 0.12
-#: Most similar pairs that a node proposes between two classes.
+#: Most similar pairs that a node proposes between two classes in the first pass, and the growth with every further one.
 CLASS_PAIRS = 8
+PASS_GROWTH = 32
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _MATCHES = np.array([(x & 15 == 0) + (x >> 4 == 0) for x in range(256)], dtype=np.uint8)
@@ -83,23 +85,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .dropDuplicates(["doc_id", "n_shingles"]),
         "unique-sets",
     )
-    proposed = save(_candidates(unique.withColumn("class", F.col("doc_id")), similarity, forest=True), "proposed")
-    active = save(proposed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "active")
+    proposed, _ = _candidates(unique.withColumn("class", F.col("doc_id")), similarity, class_pairs=None)
+    tried = save(proposed, "proposed")
+    active = save(tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "active")
     sets = save(
         docs.select("doc_id", "text").join(active, "doc_id", "left_semi").mapInArrow(_write_sets(shingle_words), _SETS),
         "sets",
     )
-    confirmed = save(_confirm(proposed, sets, percent), "confirmed")
-    classes = connected_components(confirmed)
-    open_docs = unique.join(active, "doc_id", "left_semi").join(
-        classes.withColumnRenamed("id", "doc_id"), "doc_id", "left"
-    )
-    across = _candidates(
-        open_docs.select("doc_id", "n_shingles", "tokens", F.coalesce("component", "doc_id").alias("class")),
-        similarity,
-        forest=False,
-    ).join(proposed, ["a", "b"], "left_anti")
-    links = confirmed.union(_confirm(across, sets, percent)).union(copies)
+    links = save(_confirm(tried, sets, percent), "confirmed")
+    classes = connected_components(links)
+    apart = unique.join(active, "doc_id", "left_semi")
+    class_pairs = CLASS_PAIRS
+    while True:
+        labelled = save(apart.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "doc_id", "n_shingles", "tokens", F.coalesce("component", "doc_id").alias("class")
+        ), "classes")
+        across, crowded = _candidates(labelled, similarity, class_pairs)
+        across = save(across.join(tried, ["a", "b"], "left_anti"), "across")
+        links = save(links.union(_confirm(across, sets, percent)), "confirmed")
+        crowded = save(crowded, "crowded")
+        if crowded.isEmpty():
+            break
+        classes = connected_components(links)
+        still_apart = save(_between_classes(crowded, classes), "apart")
+        if still_apart.isEmpty():
+            break
+        apart = labelled.join(still_apart, "class", "left_semi").select("doc_id", "n_shingles", "tokens")
+        tried = tried.union(across)
+        class_pairs *= PASS_GROWTH
+    links = links.union(copies)
     return (
         signed.select("doc_id", "n_shingles")
         .join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -116,6 +130,8 @@ _SIGNED = "doc_id long, n_shingles long, digest_a long, digest_b long, tokens bi
 _SETS = "doc_id long, shingles binary"
 _NODE_ROWS = "node long, doc_id long, class long, n_shingles long, depth int, sketch binary"
 _PAIRS = "a long, b long, node long, depth int"
+#: What a row with two ends means, in place of a depth: a proposed link, or two classes with further pairs.
+_LINK, _CROWDED = -1, -2
 
 
 def _sign(width: int):
@@ -162,20 +178,37 @@ def _write_sets(width: int):
     return run
 
 
-def _candidates(docs: DataFrame, similarity: float, forest: bool) -> DataFrame:
-    """Pairs `(a, b)`, a < b, of different classes that meet in a leaf and look similar."""
+def _between_classes(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """The former classes of the pairs `(a, b)` whose two sides have not joined, one `class` a row."""
+    left = classes.select(F.col("id").alias("a"), F.col("component").alias("now_a"))
+    right = classes.select(F.col("id").alias("b"), F.col("component").alias("now_b"))
+    return (
+        crowded.join(left, "a", "left")
+        .join(right, "b", "left")
+        .where(F.coalesce("now_a", "a") != F.coalesce("now_b", "b"))
+        .select(F.explode(F.array("a", "b")).alias("class"))
+        .distinct()
+    )
+
+
+def _candidates(docs: DataFrame, similarity: float, class_pairs: int | None) -> tuple[DataFrame, DataFrame]:
+    """Pairs `(a, b)`, a < b, of different classes that meet in a leaf and look similar.
+
+    Without `class_pairs`, a leaf proposes the strongest link of each document; with it, that many
+    pairs between any two classes. The second result lists the pairs of classes with more.
+    """
     rows = docs.mapInArrow(_paths(similarity, TREES), _NODE_ROWS)
     found = None
     while True:
         met = save(
-            rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(similarity, forest), _PAIRS),
+            rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(similarity, class_pairs), _PAIRS),
             "leaves",
         )
-        pairs = met.where("b is not null").select("a", "b")
+        pairs = met.where("b is not null").select("a", "b", "depth")
         found = pairs if found is None else found.union(pairs)
         large = met.where("b is null").select(F.col("a").alias("doc_id"), "node", "depth")
         if large.isEmpty():
-            return found.distinct()
+            return tuple(found.where(F.col("depth") == kind).select("a", "b").distinct() for kind in (_LINK, _CROWDED))
         rows = large.join(docs, "doc_id").mapInArrow(_paths(similarity, 0), _NODE_ROWS)
 
 
@@ -224,11 +257,11 @@ def _similar(sketch: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_si
     return np.where(fits & (estimate >= similarity - SKETCH_MARGIN), estimate, 0)
 
 
-def _compare(similarity: float, forest: bool):
+def _compare(similarity: float, class_pairs: int | None):
     """Compare the documents of every small node; hand the rows of larger nodes back to branch again."""
 
-    def compare(doc: np.ndarray, label: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not forest:
+    def compare(doc: np.ndarray, label: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, ...]:
+        if class_pairs:
             found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
             for k in range(len(doc) - 1):
                 estimate = _similar(sketch[k], size[k], sketch[k + 1 :], size[k + 1 :], similarity)
@@ -240,8 +273,9 @@ def _compare(similarity: float, forest: bool):
             low, high = low[order], high[order]
             new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(order)]
             start = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-            best = order[np.arange(len(order)) - start < CLASS_PAIRS]
-            return doc[a[best]], doc[b[best]]
+            rank = np.arange(len(order)) - start
+            best, more = order[rank < class_pairs], rank == class_pairs
+            return doc[a[best]], doc[b[best]], low[more], high[more]
         best, parent = np.zeros(len(doc)), np.full(len(doc), -1)
         outside = np.ones(len(doc), dtype=bool)
         for _ in range(len(doc)):
@@ -251,7 +285,7 @@ def _compare(similarity: float, forest: bool):
             closer = outside & (near > best)
             best[closer], parent[closer] = near[closer], k
         linked = parent >= 0
-        return doc[linked], doc[parent[linked]]
+        return doc[linked], doc[parent[linked]], doc[:0], doc[:0]
 
     def leaves(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         node = rows.column("node").to_numpy()
@@ -260,7 +294,7 @@ def _compare(similarity: float, forest: bool):
         sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(node), -1)
         starts = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
         ends = np.append(starts[1:], len(node))
-        out = [(doc[:0], doc[:0])]
+        out = [(doc[:0],) * 4]
         span = np.repeat(ends, ends - starts)
         index = np.repeat(np.arange(len(starts)), ends - starts)
         open_leaf = ends - starts > SMALL_LEAF
@@ -279,8 +313,9 @@ def _compare(similarity: float, forest: bool):
                 for at in range(start, end, LEAF_ROWS):
                     block = np.r_[start : min(start + 16, at), at : min(at + LEAF_ROWS, end)]
                     out.append(compare(doc[block], label[block], size[block], sketch[block]))
-        a, b = (np.concatenate(side) for side in zip(*out, strict=True))
-        yield _pairs(np.minimum(a, b), np.maximum(a, b), np.zeros(len(a), np.int64), np.zeros(len(a), np.int32))
+        a, b, low, high = (np.concatenate(side) for side in zip(*out, strict=True))
+        for one, two, kind in ((a, b, _LINK), (low, high, _CROWDED)):
+            yield _pairs(np.minimum(one, two), np.maximum(one, two), np.zeros(len(one), np.int64), np.full(len(one), kind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
