@@ -10,8 +10,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from transitreach.llm import language_model
 from transitreach.llm.chat import rotate_perspectives
 from transitreach.llm.exact_duplicates import exact_duplicates
 from transitreach.llm.language_model import CountFilter, level, score_texts
@@ -135,6 +137,13 @@ def test_filter_returns_the_level_of_every_count():
     assert (store.counts(grams + np.uint64(1)) == 0).all()
 
 
+def test_filter_grows_with_the_corpus(docs, monkeypatch):
+    roomy = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") % 7 == 2).collect()}
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 256)
+    for r in score_texts(docs, F.col("doc_id") % 7 == 2).collect():
+        assert r["score"] == pytest.approx(roomy[r["doc_id"]], rel=0.03)
+
+
 def labelled(spark, name: str):
     """Half of the texts carry a mark word; the label says which."""
     pick = random.Random(1)
@@ -176,8 +185,6 @@ def test_every_speaker_becomes_the_assistant(spark):
 def test_odd_rows_and_empty_tables(spark, docs, empty, texts):
     toxic, quality = (spark.createDataFrame([(1, 1), (2, 0), (3, None)], f"doc_id long, {name} int") for name in ("toxic", "quality"))
     domains = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "doc_id long, domain string")
-    from pyspark.sql import functions as F
-
     operators = [
         near_duplicates,
         exact_duplicates,

@@ -1,8 +1,8 @@
-"""A bigram language model whose counts fit in a broadcast.
+"""A bigram language model whose counts are kept in a filter that grows with the corpus.
 
 A log-frequency Bloom filter stores a count as its logarithm q: the n-gram is entered together with each of
-1..q, and found again by probing 1, 2, … until one is missing. The filter has a fixed size whatever the
-corpus; its room goes to single words first, then to word pairs, the most frequent first.
+1..q, and found again by probing 1, 2, … until one is missing. N-grams are dealt into buckets by hash. Each bucket
+has as many segments as its n-grams need, and answers there what the texts ask of it, so no task holds the whole filter.
 
 Texts are handled in blocks that number their words, so that the corpus is read once and words are counted
 once per block instead of once per use.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from transitreach.llm.tables import save
 from transitreach.llm.words import mix, text_slices, word_hashes
 
-#: Size of the whole filter, which the driver and every worker hold.
+#: Size of the filter when every bucket has one segment; fuller buckets get more segments of the same size.
 FILTER_BYTES = 32 << 20
 #: Bits per entry. With PROBES bits set for each, about 1 in 60 unseen n-grams looks seen once.
 ENTRY_BITS = 9
@@ -46,7 +46,7 @@ LEVEL_COUNTS = np.concatenate(([0.0, 1.0], LOG_BASE ** (np.arange(2, 120) - 0.5)
 
 
 class CountFilter:
-    """Segments of a log-frequency Bloom filter, one row of bytes each; an n-gram's hash names its segment."""
+    """Segments of a log-frequency Bloom filter, one row of bytes each."""
 
     def __init__(self, segments: np.ndarray) -> None:
         self.segments = segments
@@ -57,15 +57,21 @@ class CountFilter:
             bit = (one + np.uint64(k) * step) % np.uint64(8 * self.segments.shape[1])
             yield (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
 
-    def add(self, row: int, grams: np.ndarray, levels: np.ndarray) -> None:
-        for at_level in range(1, int(levels.max(initial=0)) + 1):
-            for byte, bit in self._places(grams[levels >= at_level], at_level):
-                np.bitwise_or.at(self.segments[row], byte, bit)
+    def rows(self, grams: np.ndarray) -> np.ndarray:
+        """The segment of each n-gram, by a hash that doesn't depend on the bucket."""
+        return (mix(grams) % np.uint64(len(self.segments))).astype(np.int64)
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Estimated counts of n-grams, 0 for those not in the filter."""
-        found = np.zeros(len(grams), dtype=np.int64)
-        row = (grams % np.uint64(len(self.segments))).astype(np.int64)
+    def add(self, row: int | np.ndarray, grams: np.ndarray, levels: np.ndarray) -> None:
+        start = np.broadcast_to(np.asarray(row) * self.segments.shape[1], grams.shape)
+        for at_level in range(1, int(levels.max(initial=0)) + 1):
+            high = levels >= at_level
+            for byte, bit in self._places(grams[high], at_level):
+                np.bitwise_or.at(self.segments.reshape(-1), start[high] + byte, bit)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Levels of n-grams, 0 for those not in the filter."""
+        found = np.zeros(len(grams), dtype=np.uint8)
+        row = self.rows(grams)
         left, at_level = np.arange(len(grams)), 0
         while len(left):
             at_level += 1
@@ -74,7 +80,11 @@ class CountFilter:
                 there &= (self.segments[row[left], byte] & bit) > 0
             left = left[there]
             found[left] = at_level
-        return LEVEL_COUNTS[found]
+        return found
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """Estimated counts of n-grams, 0 for those not in the filter."""
+        return LEVEL_COUNTS[self.levels(grams)]
 
 
 def pair_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -125,11 +135,11 @@ class Block:
 
 _BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, vocabulary binary, codes binary"
 _COUNTS = "bucket int, block long, words binary, uses binary, pairs binary, pair_uses binary"
-_MERGED = "bucket int, block long, uses binary, segment binary, tokens long, types long"
+_MERGED = "bucket int, block long, uses binary, word_levels binary, pair_levels binary, tokens long, types long"
 
 
 def _count(buckets: int):
-    """Count the words and pairs of a block's training texts, dealt out by hash."""
+    """Count the uses of a block's words and pairs in its training texts, dealt out by hash; those of other texts have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +147,8 @@ def _count(buckets: int):
                 block = Block(row)
                 trained = np.repeat(~block.held_out, block.sizes)
                 uses = np.bincount(block.codes[trained], minlength=len(block.vocabulary)).astype(np.uint32)
-                pairs = pair_hashes(block.vocabulary[block.codes], block.first)[trained]
-                pairs, pair_uses = np.unique(pairs, return_counts=True)
+                pairs, at = np.unique(pair_hashes(block.vocabulary[block.codes], block.first), return_inverse=True)
+                pair_uses = np.bincount(at[trained], minlength=len(pairs))
                 columns = []
                 for grams, counts in ((block.vocabulary, uses), (pairs, pair_uses.astype(np.uint32))):
                     bucket = (grams % np.uint64(buckets)).astype(np.int64)
@@ -158,7 +168,7 @@ def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _merge(buckets: int):
-    """Add up one bucket's counts, answer every block's words, and fill the bucket's segment of the filter."""
+    """Add up one bucket's counts, enter them in its filter, and answer every block's words and pairs."""
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         bucket = key[0].as_py()
@@ -166,23 +176,24 @@ def _merge(buckets: int):
         total = np.bincount(at, _joined(rows.column("uses"), np.uint32), len(words)).astype(np.int64)
         pairs, pair_at = np.unique(_joined(rows.column("pairs"), np.uint64), return_inverse=True)
         pair_total = np.bincount(pair_at, _joined(rows.column("pair_uses"), np.uint32), len(pairs)).astype(np.int64)
-        store = CountFilter(np.zeros((1, FILTER_BYTES // buckets), dtype=np.uint8))
-        room = 8 * store.segments.shape[1] // ENTRY_BITS
+        entries = int(level(total).sum() + level(pair_total).sum())
+        width = FILTER_BYTES // buckets
+        store = CountFilter(np.zeros((max(1, -(-entries * ENTRY_BITS // (8 * width))), width), dtype=np.uint8))
         for grams, counts in ((words, total), (pairs, pair_total)):
-            order = np.lexsort((grams, -counts))
-            levels = level(counts[order])
-            fits = np.cumsum(levels) <= room
-            store.add(0, grams[order][fits], levels[fits])
-            room -= int(levels[fits].sum())
-        ends = np.cumsum([len(x) // 8 for x in rows.column("words").to_pylist()])
-        uses = [x.tobytes() for x in np.split(total[at].astype(np.uint64), ends[:-1])]
-        size = len(uses)
+            store.add(store.rows(grams), grams, level(counts))
+
+        def dealt(answers: np.ndarray, asked: str) -> list[bytes | None]:
+            ends = np.cumsum([len(x) // 8 for x in rows.column(asked).to_pylist()])
+            return [*(x.tobytes() for x in np.split(answers, ends[:-1])), None]
+
+        size = rows.num_rows
         return pa.table(
             {
                 "bucket": pa.array([bucket] * (size + 1), pa.int32()),
                 "block": pa.concat_arrays([*rows.column("block").chunks, pa.nulls(1, pa.int64())]),
-                "uses": pa.array([*uses, None], pa.binary()),
-                "segment": pa.array([None] * size + [store.segments.tobytes()], pa.binary()),
+                "uses": pa.array(dealt(total[at].astype(np.uint64), "words"), pa.binary()),
+                "word_levels": pa.array(dealt(store.levels(words)[at], "words"), pa.binary()),
+                "pair_levels": pa.array(dealt(store.levels(pairs)[pair_at], "pairs"), pa.binary()),
                 "tokens": pa.array([None] * size + [int(total.sum())], pa.int64()),
                 "types": pa.array([None] * size + [int((total > 0).sum())], pa.int64()),
             }
@@ -204,28 +215,26 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     chosen = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = save(chosen.mapInArrow(_tokenise, _BLOCKS), "token-blocks")
     merged = save(blocks.mapInArrow(_count(buckets), _COUNTS).groupBy("bucket").applyInArrow(_merge(buckets), _MERGED), "counts")
-    parts = merged.where("segment is not null").select("bucket", "segment", "tokens", "types").collect()
-    segments = np.zeros((buckets, FILTER_BYTES // buckets), dtype=np.uint8)
-    for part in parts:
-        segments[part["bucket"]] = np.frombuffer(part["segment"], dtype=np.uint8)
-    tokens, types = sum(p["tokens"] for p in parts), sum(p["types"] for p in parts)
-    shared = docs.sparkSession.sparkContext.broadcast(segments)
-    del parts, segments
+    tokens, types = (n or 0 for n in merged.agg(F.sum("tokens"), F.sum("types")).first())
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        store = CountFilter(shared.value)
-        uses = dict(zip(answers.column("bucket").to_pylist(), answers.column("uses").to_pylist(), strict=True))
+        found = {row["bucket"]: row for row in answers.to_pylist()}
+
+        def answered(grams: np.ndarray, name: str, kind: type) -> np.ndarray:
+            out = np.zeros(len(grams), dtype=kind)
+            bucket = (grams % np.uint64(buckets)).astype(np.int64)
+            out[np.argsort(bucket, kind="stable")] = np.frombuffer(b"".join(found[k][name] for k in range(buckets)), dtype=kind)
+            return out
+
         out = []
         for row in rows.to_pylist():
             block = Block(row)
-            exact = np.zeros(len(block.vocabulary), dtype=np.int64)
-            bucket = (block.vocabulary % np.uint64(buckets)).astype(np.int64)
-            exact[np.argsort(bucket, kind="stable")] = np.frombuffer(b"".join(uses[k] for k in range(buckets)), dtype=np.uint64)
+            exact = answered(block.vocabulary, "uses", np.uint64).astype(np.int64)
             base = np.log10((exact + 1) / (tokens + types + 1))
-            seen = store.counts(block.vocabulary)
+            seen = LEVEL_COUNTS[answered(block.vocabulary, "word_levels", np.uint8)]
             single = (seen + 1) / (tokens + types + 1)
             pairs, at = np.unique(pair_hashes(block.vocabulary[block.codes], block.first), return_inverse=True)
-            together = store.counts(pairs)[at]
+            together = LEVEL_COUNTS[answered(pairs, "pair_levels", np.uint8)][at]
             before = np.roll(block.codes, 1)
             before[block.first] = np.flatnonzero(block.vocabulary == END)[0]
             context = np.maximum(seen[before], together)
@@ -249,7 +258,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     return (
         blocks.groupBy("block")
-        .cogroup(merged.where("segment is null").select("block", "bucket", "uses").groupBy("block"))
+        .cogroup(merged.where("block is not null").select("block", "bucket", "uses", "word_levels", "pair_levels").groupBy("block"))
         .applyInArrow(
             score,
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
