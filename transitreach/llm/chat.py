@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Turn numbers that one example spans; a longer dialogue continues in further parts.
 PART_TURNS = 64
+#: Turn numbers before a further part that it repeats as context.
+CONTEXT_TURNS = 16
 #: The speaker whose turns are instructions: never an assistant, never trained on.
 SYSTEM = "system"
 
@@ -21,28 +23,48 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     Returns `(conv_id, part, perspective, messages, text, trained_spans)`. `messages` holds
     `(role, name, content, trained)` in turn order, `text` the rendered dialogue, and `trained_spans` the start and end
     characters of the assistant's contents in it. Part k has the turns from k * PART_TURNS on, so the size of an example is
-    bounded however long a dialogue is. Exact repeats of a turn count once; turns that share a number are ordered by speaker and text.
+    bounded however long a dialogue is. Every further part begins with the first system turn of the dialogue and the
+    CONTEXT_TURNS turn numbers before the part, none of them trained on again. Exact repeats of a turn count once; turns that share a number are ordered by speaker and text.
     A null text is empty, a null role is the speaker `unknown`, and a null turn comes first. A part in which only the
     system speaks gives no example.
     """
-    spoken = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part"),
-        F.struct(
-            F.col("turn"),
-            F.coalesce("role", F.lit("unknown")).alias("speaker"),
-            F.coalesce("text", F.lit("")).alias("content"),
-        ).alias("said"),
-    ).distinct()
-    parts = spoken.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    speakers = F.array_sort(F.array_remove(F.array_distinct(F.col("said.speaker")), SYSTEM))
+    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0))
+    speaker = F.coalesce("role", F.lit("unknown"))
+
+    def said(carried: bool):
+        return F.struct(
+            F.col("turn"), speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("content"), F.lit(carried).alias("carried")
+        )
+
+    spoken = turns.select("conv_id", part.alias("part"), said(False).alias("said"))
+    before = turns.where(F.pmod("turn", F.lit(PART_TURNS)) >= PART_TURNS - CONTEXT_TURNS).select(
+        "conv_id", (part + 1).alias("part"), said(True).alias("said")
+    )
+    opening = (
+        turns.groupBy("conv_id")
+        .agg(F.min(F.when(speaker == SYSTEM, F.struct(part.alias("part"), said(True).alias("said")))).alias("first"), F.collect_set(part).alias("parts"))
+        .select("conv_id", F.explode(F.filter("parts", lambda k: k > F.col("first.part"))).alias("part"), "first.said")
+    )
+    parts = (
+        spoken.union(before)
+        .union(opening)
+        .distinct()
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("said")).alias("said"))
+    )
+    own_turns = F.filter("said", lambda turn: ~turn["carried"])
+    speakers = F.array_sort(F.array_remove(F.array_distinct(own_turns["speaker"]), SYSTEM))
 
     def message(said):
         own = said["speaker"] == F.col("perspective")
         role = F.when(own, "assistant").when(said["speaker"] == SYSTEM, SYSTEM).otherwise("user")
         head = F.concat(F.lit("<"), role, F.when(role == "user", F.concat(F.lit(" "), said["speaker"])).otherwise(""), F.lit(">\n"))
         return F.struct(
-            role.alias("role"), said["speaker"].alias("name"), said["content"].alias("content"), own.alias("trained"), head.alias("head")
+            role.alias("role"),
+            said["speaker"].alias("name"),
+            said["content"].alias("content"),
+            (own & ~said["carried"]).alias("trained"),
+            head.alias("head"),
         )
 
     def advance(state, said):
