@@ -7,9 +7,10 @@ token sequences. Each stage reads what the one before it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitreach.llm.exact_duplicates import exact_duplicates
-from transitreach.llm.mixing import label_domains, mix_to_targets
+from transitreach.llm.exact_duplicates import exact_duplicates, text_digest
+from transitreach.llm.mixing import label_domains, rate_documents, text_draw
 from transitreach.llm.near_duplicates import near_duplicates
 from transitreach.llm.packing import pack
 from transitreach.llm.tables import documents, keep, labels, save
@@ -26,7 +27,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with the same text."""
-    return keep(docs, exact_duplicates(docs).where("kept"))
+    chosen = exact_duplicates(docs).where("kept").withColumnRenamed("text_sha256", "text_key")
+    return keep(docs, chosen, text_digest(F.col("text")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents thinned out so that good prose and poor text meet TARGETS; none is repeated."""
     quality = label_domains(labels(spark, data_dir))
-    return keep(docs, mix_to_targets(docs, quality, TARGETS, most=1.0).where("copies > 0"))
+    return keep(docs, rate_documents(docs, quality, TARGETS, most=1.0).where("copies > 0"), text_draw())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitreach.llm.tables import save
@@ -41,19 +41,27 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
     return summaries.groupBy("digest").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "digest").limit(COUNTERS).select("digest")
 
 
+def text_digest(text: Column) -> Column:
+    """What equal texts have in common: the SHA-256 of their characters but for blanks."""
+    return F.sha2(without(text, BLANKS).cast("binary"), 256)
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal but for blanks, and name the row of each group that stays.
 
     Returns `(doc_id, keep_id, group_size, kept, text_sha256)` for every input row. The
-    text with the most code points stays, and among those the smallest doc_id. A null text equals an
-    empty one. Only `doc_id` and `text` are read; rows that repeat the doc_id that stays all count as kept.
+    text with the most code points stays, and among those the smallest doc_id. A row without doc_id stays only if its whole
+    group has none. A null text equals an empty one. Only `doc_id` and `text` are read; rows that repeat the doc_id that stays,
+    or the lack of one, all count as kept.
     """
     digests = save(
         docs.select(
             "doc_id",
-            F.sha2(without(F.col("text"), BLANKS).cast("binary"), 256).alias("digest"),
+            text_digest(F.col("text")).alias("digest"),
             F.struct(
-                (-F.coalesce(F.char_length("text"), F.lit(0))).alias("shortness"), F.col("doc_id").alias("keep_id")
+                F.isnull("doc_id").alias("unnamed"),
+                (-F.coalesce(F.char_length("text"), F.lit(0))).alias("shortness"),
+                F.col("doc_id").alias("keep_id"),
             ).alias("rank"),
         ),
         "digests",

@@ -157,6 +157,11 @@ def fit_rates(documents: DataFrame, targets: list[float], most: float) -> Column
     return project(best[1])[0]
 
 
+def text_draw() -> Column:
+    """A hash of a document's id and text, which decides how its rate is rounded."""
+    return F.xxhash64("doc_id", "text")
+
+
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = 4.0) -> DataFrame:
     """Give every document a rate so that the domains' expected tokens stand in the target proportions.
 
@@ -166,15 +171,22 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     thinned out; above 1 they may repeat. A null or empty text has no tokens and follows the rates of its statistics.
     Null labels and domains without a target teach nothing.
     """
+    return rate_documents(docs, labelled, targets, most).drop("text_key")
+
+
+def rate_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float) -> DataFrame:
+    """The rows of `mix_to_targets` with the `text_draw` of each as `text_key`."""
     domains = list(targets)
     known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain")
     posteriors = learn_posteriors(labelled_sample(docs, known, TRAINING_ROWS), domains)
     table = save(
-        _measure(docs.withColumn("draw", F.xxhash64("doc_id", "text")), "draw").select(
+        _measure(docs.withColumn("draw", text_draw()), "draw").select(
             "doc_id", "tokens", "draw", F.array(*posteriors).alias("posteriors")
         ),
         "posteriors",
     )
     rated = table.withColumn("rate", fit_rates(table, list(targets.values()), most))
     draw = F.pmod("draw", F.lit(1_000_003)) / 1_000_003
-    return rated.select("doc_id", "tokens", "posteriors", "rate", F.floor(F.col("rate") + draw).alias("copies"))
+    return rated.select(
+        "doc_id", "tokens", "posteriors", "rate", F.floor(F.col("rate") + draw).alias("copies"), F.col("draw").alias("text_key")
+    )

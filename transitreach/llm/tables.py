@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitreach.sources.workspace import new_work_dir
 
@@ -24,6 +25,15 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
-def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose doc_id is in `chosen`."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def keep(docs: DataFrame, chosen: DataFrame, text_key: Column | None = None) -> DataFrame:
+    """The documents, with all their columns, whose doc_id is in `chosen`.
+
+    Documents without a doc_id are told apart by `text_key`, an expression over their columns that `chosen` has as a
+    column `text_key`. Without it they all stay.
+    """
+    named = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    unnamed = docs.where("doc_id is null")
+    if text_key is not None:
+        keys = chosen.where("doc_id is null").select(F.col("text_key").alias("chosen_key")).distinct()
+        unnamed = unnamed.join(keys, text_key == F.col("chosen_key"), "left_semi")
+    return named.union(unnamed)
