@@ -37,9 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents thinned out so that good prose and poor text meet TARGETS; none is repeated."""
+    """Documents with poor text thinned out to its share in TARGETS; none is repeated, and no prose goes if poor text is scarce."""
     quality = label_domains(labels(spark, data_dir))
-    return keep(docs, rate_documents(docs, quality, TARGETS, most=1.0).where("copies > 0"), text_draw())
+    rated = rate_documents(docs, quality, TARGETS, most=1.0, whole="prose")
+    return keep(docs, rated.where("copies > 0"), text_draw())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

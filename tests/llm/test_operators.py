@@ -17,7 +17,7 @@ from transitreach.llm import language_model
 from transitreach.llm.chat import rotate_perspectives
 from transitreach.llm.exact_duplicates import exact_duplicates
 from transitreach.llm.language_model import CountFilter, level, score_texts
-from transitreach.llm.mixing import mix_to_targets
+from transitreach.llm.mixing import fit_rates, mix_to_targets
 from transitreach.llm.near_duplicates import near_duplicates
 from transitreach.llm.packing import pack
 from transitreach.llm.quality_rules import apply_quality_rules
@@ -172,6 +172,12 @@ def test_mixture_meets_its_targets(spark):
     assert abs(prose / (prose + poor) - 0.8) < 0.001
 
 
+def test_scarce_poor_text_costs_no_prose(spark):
+    rows = [(100, [0.999, 0.001])] * 995 + [(100, [0.01, 0.99])] * 5
+    table = spark.createDataFrame(rows, "tokens long, posteriors array<double>")
+    assert table.select(fit_rates(table, [0.97, 0.03], 1.0, whole=0).alias("rate")).where("rate < 1").count() == 0
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bo", None), (1, 3, None, "me"), (1, 1, "ann", "hi"), (2, 0, "system", "alone")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()

@@ -115,13 +115,16 @@ def _bin(value: Column, cuts: list[float]) -> Column:
     return F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: value > cut))
 
 
-def fit_rates(documents: DataFrame, targets: list[float], most: float) -> Column:
+def fit_rates(documents: DataFrame, targets: list[float], most: float, whole: int | None = None) -> Column:
     """The rate of each document of `(tokens, posteriors)`, between 0 and `most`.
 
     Of all rates that meet the targets these have the least squared distance from 1, weighted by tokens. One pull
     per domain moves every rate, which is then projected into the bounds; gradient steps on the pulls close the misfit of
     the expected tokens. A step needs only sums over the documents. It is scaled by how the domains overlap in documents
     that can still move, and retaken shorter if the objective grew.
+
+    If documents may not repeat, the scarcest domain sets the number of tokens, or the domain `whole` if given. Then a domain
+    with too few tokens for its share keeps what it has, and the others are not thinned out for it.
     """
     size = range(len(targets))
     wanted = np.array(targets) / sum(targets)
@@ -143,9 +146,13 @@ def fit_rates(documents: DataFrame, targets: list[float], most: float) -> Column
         totals = np.array([x or 0.0 for x in sums[: len(targets)]])
         overlap = np.array([x or 0.0 for x in sums[len(targets) : -1]]).reshape(len(targets), -1)
         if budget is None:
-            budget = totals.sum() if most > 1 else min(t / w for t, w in zip(totals, wanted, strict=True) if w)
-        misfit = totals - wanted * budget
-        objective = (sums[-1] or 0.0) + float(pull @ wanted) * budget
+            if whole is not None:
+                budget = totals[whole] / wanted[whole]
+            else:
+                budget = totals.sum() if most > 1 else min(t / w for t, w in zip(totals, wanted, strict=True) if w)
+            amounts = wanted * budget if whole is None else np.minimum(wanted * budget, totals)
+        misfit = totals - amounts
+        objective = (sums[-1] or 0.0) + float(pull @ amounts)
         if best is None or objective <= best[0]:
             best = objective, pull, np.linalg.lstsq(overlap + 1e-6 * budget * np.eye(len(targets)), misfit, rcond=None)[0]
             length = min(1.0, 2 * length)
@@ -174,8 +181,10 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     return rate_documents(docs, labelled, targets, most).drop("text_key")
 
 
-def rate_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float) -> DataFrame:
-    """The rows of `mix_to_targets` with the `text_draw` of each as `text_key`."""
+def rate_documents(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float, whole: str | None = None
+) -> DataFrame:
+    """The rows of `mix_to_targets` with the `text_draw` of each as `text_key`; no other domain's lack thins out `whole`."""
     domains = list(targets)
     known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain")
     posteriors = learn_posteriors(labelled_sample(docs, known, TRAINING_ROWS), domains)
@@ -185,7 +194,7 @@ def rate_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         ),
         "posteriors",
     )
-    rated = table.withColumn("rate", fit_rates(table, list(targets.values()), most))
+    rated = table.withColumn("rate", fit_rates(table, list(targets.values()), most, domains.index(whole) if whole else None))
     draw = F.pmod("draw", F.lit(1_000_003)) / 1_000_003
     return rated.select(
         "doc_id", "tokens", "posteriors", "rate", F.floor(F.col("rate") + draw).alias("copies"), F.col("draw").alias("text_key")
