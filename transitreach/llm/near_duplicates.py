@@ -11,11 +11,14 @@ A group of thousands of copies would give millions of pairs. Inside a node only
 strongest link of each document is proposed at first, a maximum spanning forest.
 Afterwards every node proposes the most similar pairs between any two classes that are still apart,
 and more of them in every further pass, until the classes have joined or no pair is left untried.
+A node that stays large however deep it lies is compared in blocks, at first each by itself, afterwards each with every
+other, as nodes of their own, where they hold different classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +88,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .dropDuplicates(["doc_id", "n_shingles"]),
         "unique-sets",
     )
-    proposed, _ = _candidates(unique.withColumn("class", F.col("doc_id")), similarity, class_pairs=None)
+    proposed, cut = _candidates(unique.withColumn("class", F.col("doc_id")), similarity, class_pairs=None)
     tried = save(proposed, "proposed")
-    active = save(tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "active")
+    active = save(tried.union(cut).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "active")
     sets = save(
         docs.select("doc_id", "text").join(active, "doc_id", "left_semi").mapInArrow(_write_sets(shingle_words), _SETS),
         "sets",
@@ -195,7 +198,8 @@ def _candidates(docs: DataFrame, similarity: float, class_pairs: int | None) ->
     """Pairs `(a, b)`, a < b, of different classes that meet in a leaf and look similar.
 
     Without `class_pairs`, a leaf proposes the strongest link of each document; with it, that many
-    pairs between any two classes. The second result lists the pairs of classes with more.
+    pairs between any two classes. The second result lists the pairs of classes with more; without `class_pairs`, each
+    document, paired with itself, of which not all partners in a node were tried.
     """
     rows = docs.mapInArrow(_paths(similarity, TREES), _NODE_ROWS)
     found = None
@@ -230,7 +234,9 @@ def _paths(similarity: float, trees: int):
                     depth = np.full(len(rows), START_DEPTH, dtype=np.int32)
                 else:
                     before = batch.column("node").to_numpy().view(np.uint64)
-                    rows, nodes = branch(np.arange(len(tokens)), before, tokens, similarity)
+                    settled = batch.column("depth").to_numpy() > MAX_DEPTH
+                    rows, nodes = branch(np.flatnonzero(~settled), before[~settled], tokens, similarity)
+                    rows, nodes = np.append(np.flatnonzero(settled), rows), np.append(before[settled], nodes)
                     depth = (batch.column("depth").to_numpy()[rows] + 1).astype(np.int32)
                 take = pa.array(rows)
                 kept = sketches[rows]
@@ -287,6 +293,16 @@ def _compare(similarity: float, class_pairs: int | None):
         linked = parent >= 0
         return doc[linked], doc[parent[linked]], doc[:0], doc[:0]
 
+    def block_pairs(doc: np.ndarray, label: np.ndarray, node: np.int64) -> Iterator[pa.RecordBatch]:
+        """Hand back every two blocks of a node that hold different classes as a node of their own."""
+        order = np.lexsort((doc, label))
+        blocks = [order[at : at + LEAF_ROWS // 2] for at in range(0, len(order), LEAF_ROWS // 2)]
+        for k, (one, two) in enumerate(combinations(blocks, 2)):
+            if label[one[0]] != label[two[-1]]:
+                both = np.append(one, two)
+                own = mix(np.array([node]).view(np.uint64) + np.uint64(k + 1)).view(np.int64)
+                yield _pairs(doc[both], None, np.repeat(own, len(both)), np.full(len(both), MAX_DEPTH + 1))
+
     def leaves(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         node = rows.column("node").to_numpy()
         doc, label, size = (rows.column(c).to_numpy() for c in ("doc_id", "class", "n_shingles"))
@@ -306,10 +322,16 @@ def _compare(similarity: float, class_pairs: int | None):
             if not len(first):
                 break
         for start, end in zip(starts[open_leaf].tolist(), ends[open_leaf].tolist(), strict=True):
+            whole = slice(start, end)
+            if class_pairs and (label[whole] == label[start]).all():
+                continue
             if end - start > LEAF_ROWS and depth[start] < MAX_DEPTH:
-                again = slice(start, end)
-                yield _pairs(doc[again], None, node[again], depth[again])
+                yield _pairs(doc[whole], None, node[whole], depth[whole])
+            elif end - start > LEAF_ROWS and class_pairs:
+                yield from block_pairs(doc[whole], label[whole], node[start])
             else:
+                if end - start > LEAF_ROWS:
+                    out.append((doc[:0], doc[:0], doc[whole], doc[whole]))
                 for at in range(start, end, LEAF_ROWS):
                     block = np.r_[start : min(start + 16, at), at : min(at + LEAF_ROWS, end)]
                     out.append(compare(doc[block], label[block], size[block], sketch[block]))
