@@ -24,3 +24,8 @@ def test_blocks_of_a_large_node_are_compared_with_each_other(spark, monkeypatch)
     monkeypatch.setattr(near, "LEAF_ROWS", 100)
     monkeypatch.setattr(near, "MAX_DEPTH", near.START_DEPTH)
     assert joined(resembling_pairs(spark, 800, common=300, shared=50, own=1), 800) == 800
+
+
+def test_deep_nodes_lose_no_more_links(spark, monkeypatch):
+    monkeypatch.setattr(near, "LEAF_ROWS", 40)
+    assert joined(resembling_pairs(spark, 300, common=220, shared=80, own=32), 300) >= 0.97 * 300

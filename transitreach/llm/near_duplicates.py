@@ -4,7 +4,8 @@ A document is the set of its distinct word shingles. 128 minwise tokens stand fo
 the set. In each of several independent trees, a node hands every document on to a
 few children, chosen by token positions that depend on the node alone, so two
 similar documents keep meeting while dissimilar ones part. Nodes small enough are
-compared exhaustively, by 4-bit sketches of the tokens; larger ones branch again.
+compared exhaustively, by 4-bit sketches of the tokens; larger ones branch again. The deeper two
+documents have to meet, the likelier a tree parts them, so documents of larger nodes go through more trees.
 Pairs that look similar are confirmed on the full shingle sets.
 
 A group of thousands of copies would give millions of pairs. Inside a node only the
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,12 @@ from transitreach.llm.tables import save
 from transitreach.llm.words import mix, shingle_sets, text_slices
 
 TOKENS = 128
-TREES = 12
+#: Chance that two documents just similar enough meet in some tree.
+RECALL = 0.988
 START_DEPTH = 4
 MAX_DEPTH = 16
+#: Levels after which the number of trees is raised.
+DEPTH_STEP = 4
 LEAF_ROWS = 4096
 SMALL_LEAF = 32
 SKETCH_MARGIN = 0.12
@@ -65,6 +70,17 @@ def branch(rows: np.ndarray, nodes: np.ndarray, tokens: np.ndarray, similarity:
     return rows[at], mix(chosen[at, token] + values * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def trees_for(depth: int) -> int:
+    """How many trees it takes for RECALL if documents meet at this depth.
+
+    Two documents at the threshold share one child a node on average, a Poisson number.
+    """
+    meet = 1.0
+    for _ in range(depth):
+        meet = 1 - exp(-meet)
+    return ceil(log(1 - RECALL) / log(1 - meet))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Class every document with those it reaches over links of at least `percent` Jaccard similarity.
 
@@ -201,8 +217,10 @@ def _candidates(docs: DataFrame, similarity: float, class_pairs: int | None) ->
     pairs between any two classes. The second result lists the pairs of classes with more; without `class_pairs`, each
     document, paired with itself, of which not all partners in a node were tried.
     """
-    rows = docs.mapInArrow(_paths(similarity, TREES), _NODE_ROWS)
-    found = None
+    found, branched = None, None
+    first, last = 0, trees_for(START_DEPTH)
+    rows = docs.mapInArrow(_paths(similarity, range(first, last)), _NODE_ROWS)
+    depth = START_DEPTH
     while True:
         met = save(
             rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(similarity, class_pairs), _PAIRS),
@@ -211,13 +229,24 @@ def _candidates(docs: DataFrame, similarity: float, class_pairs: int | None) ->
         pairs = met.where("b is not null").select("a", "b", "depth")
         found = pairs if found is None else found.union(pairs)
         large = met.where("b is null").select(F.col("a").alias("doc_id"), "node", "depth")
-        if large.isEmpty():
+        if not large.isEmpty():
+            reached = large.select("doc_id", F.least(F.col("depth") + 1, F.lit(MAX_DEPTH)).alias("depth"))
+            branched = reached if branched is None else branched.union(reached)
+            rows = large.join(docs, "doc_id").mapInArrow(_paths(similarity, None), _NODE_ROWS)
+            continue
+        while depth < MAX_DEPTH and branched is not None:
+            depth = min(depth + DEPTH_STEP, MAX_DEPTH)
+            first, last = last, trees_for(depth)
+            deep = docs.join(branched.where(F.col("depth") > depth - DEPTH_STEP), "doc_id", "left_semi")
+            if not deep.isEmpty():
+                rows = deep.mapInArrow(_paths(similarity, range(first, last)), _NODE_ROWS)
+                break
+        else:
             return tuple(found.where(F.col("depth") == kind).select("a", "b").distinct() for kind in (_LINK, _CROWDED))
-        rows = large.join(docs, "doc_id").mapInArrow(_paths(similarity, 0), _NODE_ROWS)
 
 
-def _paths(similarity: float, trees: int):
-    """Follow documents from the roots of `trees` trees to the start depth, or one level on from a given node."""
+def _paths(similarity: float, trees: range | None):
+    """Follow documents from the roots of the given trees to the start depth, or one level on from a given node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -227,8 +256,8 @@ def _paths(similarity: float, trees: int):
                 low = (tokens & np.uint32(15)).astype(np.uint8)
                 sketches = low[:, ::2] | (low[:, 1::2] << 4)
                 if trees:
-                    rows = np.repeat(np.arange(len(tokens)), trees)
-                    nodes = np.tile(mix(np.arange(1, trees + 1, dtype=np.uint64)), len(tokens))
+                    rows = np.repeat(np.arange(len(tokens)), len(trees))
+                    nodes = np.tile(mix(np.array(trees, dtype=np.uint64) + np.uint64(1)), len(tokens))
                     for _ in range(START_DEPTH):
                         rows, nodes = branch(rows, nodes, tokens, similarity)
                     depth = np.full(len(rows), START_DEPTH, dtype=np.int32)
