@@ -8,18 +8,17 @@ compared exhaustively, by 4-bit sketches of the tokens; larger ones branch again
 documents have to meet, the likelier a tree parts them, so documents of larger nodes go through more trees.
 Pairs that look similar are confirmed on the full shingle sets.
 
-A group of thousands of copies would give millions of pairs. Inside a node only the
-strongest link of each document is proposed at first, a maximum spanning forest.
-Afterwards every node proposes the most similar pairs between any two classes that are still apart,
-and more of them in every further pass, until the classes have joined or no pair is left untried.
-A node that stays large however deep it lies is compared in blocks, at first each by itself, afterwards each with every
-other, as nodes of their own, where they hold different classes.
+A group of thousands of copies would give millions of pairs, so no step lists them. First every node proposes only
+the strongest link of each document, a maximum spanning forest, and the confirmed links form classes. Then the nodes
+are visited again: documents that look similar to one of another class are brought there with their full sets, and the
+node settles itself, naming one link for every two classes it joins. Both steps give fewer links than a node has documents.
+A node that stays large however deep it lies is settled in pairs of blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from math import ceil, exp, log
 
 import numpy as np
@@ -41,9 +40,10 @@ DEPTH_STEP = 4
 LEAF_ROWS = 4096
 SMALL_LEAF = 32
 SKETCH_MARGIN = 0.12
-#: Most similar pairs that a node proposes between two classes in the first pass, and the growth with every further one.
-CLASS_PAIRS = 8
-PASS_GROWTH = 32
+#: Documents of a large node that are compared with all its blocks when links are first proposed.
+HUB_ROWS = 16
+#: Shingles that a task holds of one side when it settles a node.
+BLOCK_SHINGLES = 2_000_000
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _MATCHES = np.array([(x & 15 == 0) + (x >> 4 == 0) for x in range(256)], dtype=np.uint8)
@@ -104,35 +104,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .dropDuplicates(["doc_id", "n_shingles"]),
         "unique-sets",
     )
-    proposed, cut = _candidates(unique.withColumn("class", F.col("doc_id")), similarity, class_pairs=None)
-    tried = save(proposed, "proposed")
-    active = save(tried.union(cut).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "active")
+    unique = unique.withColumn("class", F.col("doc_id"))
+    proposed = save(_visit_nodes(unique, similarity, _propose_links(similarity)).select("a", "b").distinct(), "proposed")
+    active = save(proposed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "active")
     sets = save(
         docs.select("doc_id", "text").join(active, "doc_id", "left_semi").mapInArrow(_write_sets(shingle_words), _SETS),
         "sets",
+    ).where("octet_length(shingles) > 0")
+    links = save(_confirm(proposed.where("a != b"), sets, percent), "confirmed")
+    classes = connected_components(links).withColumnRenamed("id", "doc_id")
+    labelled = save(
+        unique.join(active, "doc_id", "left_semi")
+        .join(classes, "doc_id", "left")
+        .withColumn("class", F.coalesce("component", "doc_id"))
+        .drop("component"),
+        "classes",
     )
-    links = save(_confirm(tried, sets, percent), "confirmed")
-    classes = connected_components(links)
-    apart = unique.join(active, "doc_id", "left_semi")
-    class_pairs = CLASS_PAIRS
-    while True:
-        labelled = save(apart.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "doc_id", "n_shingles", "tokens", F.coalesce("component", "doc_id").alias("class")
-        ), "classes")
-        across, crowded = _candidates(labelled, similarity, class_pairs)
-        across = save(across.join(tried, ["a", "b"], "left_anti"), "across")
-        links = save(links.union(_confirm(across, sets, percent)), "confirmed")
-        crowded = save(crowded, "crowded")
-        if crowded.isEmpty():
-            break
-        classes = connected_components(links)
-        still_apart = save(_between_classes(crowded, classes), "apart")
-        if still_apart.isEmpty():
-            break
-        apart = labelled.join(still_apart, "class", "left_semi").select("doc_id", "n_shingles", "tokens")
-        tried = tried.union(across)
-        class_pairs *= PASS_GROWTH
-    links = links.union(copies)
+    apart = _visit_nodes(labelled, similarity, _find_apart(similarity))
+    met = apart.select(F.col("a").alias("doc_id"), "node").join(labelled.select("doc_id", "class"), "doc_id").join(sets, "doc_id")
+    settled = met.repartition("node").sortWithinPartitions("node").mapInArrow(_settle(percent), "a long, b long")
+    links = links.union(save(settled, "settled")).union(copies)
     return (
         signed.select("doc_id", "n_shingles")
         .join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -149,8 +140,8 @@ _SIGNED = "doc_id long, n_shingles long, digest_a long, digest_b long, tokens bi
 _SETS = "doc_id long, shingles binary"
 _NODE_ROWS = "node long, doc_id long, class long, n_shingles long, depth int, sketch binary"
 _PAIRS = "a long, b long, node long, depth int"
-#: What a row with two ends means, in place of a depth: a proposed link, or two classes with further pairs.
-_LINK, _CROWDED = -1, -2
+#: What a result of a node means, in place of a depth: it is final, or a row of block `b` of a node too deep to branch.
+_FINAL, _BLOCK = -1, -2
 
 
 def _sign(width: int):
@@ -197,42 +188,29 @@ def _write_sets(width: int):
     return run
 
 
-def _between_classes(crowded: DataFrame, classes: DataFrame) -> DataFrame:
-    """The former classes of the pairs `(a, b)` whose two sides have not joined, one `class` a row."""
-    left = classes.select(F.col("id").alias("a"), F.col("component").alias("now_a"))
-    right = classes.select(F.col("id").alias("b"), F.col("component").alias("now_b"))
-    return (
-        crowded.join(left, "a", "left")
-        .join(right, "b", "left")
-        .where(F.coalesce("now_a", "a") != F.coalesce("now_b", "b"))
-        .select(F.explode(F.array("a", "b")).alias("class"))
-        .distinct()
-    )
-
-
-def _candidates(docs: DataFrame, similarity: float, class_pairs: int | None) -> tuple[DataFrame, DataFrame]:
-    """Pairs `(a, b)`, a < b, of different classes that meet in a leaf and look similar.
-
-    Without `class_pairs`, a leaf proposes the strongest link of each document; with it, that many
-    pairs between any two classes. The second result lists the pairs of classes with more; without `class_pairs`, each
-    document, paired with itself, of which not all partners in a node were tried.
-    """
+def _visit_nodes(docs: DataFrame, similarity: float, visit: Callable) -> DataFrame:
+    """What `visit` makes of the documents that meet in each small node of the trees, as `(a, b, node)`."""
     found, branched = None, None
     first, last = 0, trees_for(START_DEPTH)
     rows = docs.mapInArrow(_paths(similarity, range(first, last)), _NODE_ROWS)
     depth = START_DEPTH
     while True:
         met = save(
-            rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(similarity, class_pairs), _PAIRS),
-            "leaves",
+            rows.repartition("node").sortWithinPartitions("node", "class", "doc_id").mapInArrow(visit, _PAIRS), "nodes"
         )
-        pairs = met.where("b is not null").select("a", "b", "depth")
-        found = pairs if found is None else found.union(pairs)
-        large = met.where("b is null").select(F.col("a").alias("doc_id"), "node", "depth")
+        final = met.where(F.col("depth") == _FINAL).select("a", "b", "node")
+        found = final if found is None else found.union(final)
+        large = met.where(F.col("depth") != _FINAL)
         if not large.isEmpty():
-            reached = large.select("doc_id", F.least(F.col("depth") + 1, F.lit(MAX_DEPTH)).alias("depth"))
+            branching = large.where(F.col("depth") >= 0).select(F.col("a").alias("doc_id"), "node", "depth")
+            reached = branching.select("doc_id", F.least(F.col("depth") + 1, F.lit(MAX_DEPTH)).alias("depth"))
             branched = reached if branched is None else branched.union(reached)
-            rows = large.join(docs, "doc_id").mapInArrow(_paths(similarity, None), _NODE_ROWS)
+            blocks = large.where(F.col("depth") == _BLOCK).select(F.col("a").alias("doc_id"), "node", F.col("b").alias("block"))
+            rows = (
+                branching.join(docs, "doc_id")
+                .unionByName(_block_pairs(blocks.join(docs, "doc_id")))
+                .mapInArrow(_paths(similarity, None), _NODE_ROWS)
+            )
             continue
         while depth < MAX_DEPTH and branched is not None:
             depth = min(depth + DEPTH_STEP, MAX_DEPTH)
@@ -242,7 +220,24 @@ def _candidates(docs: DataFrame, similarity: float, class_pairs: int | None) ->
                 rows = deep.mapInArrow(_paths(similarity, range(first, last)), _NODE_ROWS)
                 break
         else:
-            return tuple(found.where(F.col("depth") == kind).select("a", "b").distinct() for kind in (_LINK, _CROWDED))
+            return found
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Every two blocks of a node as a node of their own, but for those that hold one class only.
+
+    The blocks are numbered in the order of their classes.
+    """
+    spans = rows.groupBy("node", "block").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    later = spans.select("node", F.col("block").alias("other"), F.col("high").alias("last"))
+    pairs = spans.join(later, "node").where("block < other and low != last")
+    members = pairs.select("node", F.xxhash64("node", "block", "other").alias("pair"), F.explode(F.array("block", "other")).alias("block"))
+    return (
+        rows.join(members, ["node", "block"])
+        .drop("node", "block")
+        .withColumnRenamed("pair", "node")
+        .withColumn("depth", F.lit(MAX_DEPTH + 1))
+    )
 
 
 def _paths(similarity: float, trees: range | None):
@@ -292,25 +287,67 @@ def _similar(sketch: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_si
     return np.where(fits & (estimate >= similarity - SKETCH_MARGIN), estimate, 0)
 
 
-def _compare(similarity: float, class_pairs: int | None):
-    """Compare the documents of every small node; hand the rows of larger nodes back to branch again."""
-
-    def compare(doc: np.ndarray, label: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, ...]:
-        if class_pairs:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for k in range(len(doc) - 1):
-                estimate = _similar(sketch[k], size[k], sketch[k + 1 :], size[k + 1 :], similarity)
-                other = np.flatnonzero((estimate > 0) & (label[k + 1 :] != label[k]))
-                found.append((np.full(len(other), k), other + k + 1, estimate[other]))
-            a, b, estimate = (np.concatenate(part) for part in zip(*found, strict=True))
-            low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
-            order = np.lexsort((-estimate, high, low))
-            low, high = low[order], high[order]
-            new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(order)]
-            start = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-            rank = np.arange(len(order)) - start
-            best, more = order[rank < class_pairs], rank == class_pairs
-            return doc[a[best]], doc[b[best]], low[more], high[more]
+def _node_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Table, int | None]]:
+    """Several whole nodes at a time, with None, or one block of a node of over `most` rows, with its number.
+
+    Rows have to come sorted by node. No more than one batch and about `most` rows are held.
+    """
+    held: list[pa.RecordBatch] = []
+    block, size = 0, most // 2
+    for batch in (whole.slice(at, size) for whole in batches for at in range(0, whole.num_rows, size)):
+        node = batch.column("node").to_numpy()
+        more = int(np.searchsorted(node, node[0], side="right")) if held and held[-1].column("node")[-1].as_py() == node[0] else 0
+        held.append(batch.slice(0, more))
+        if sum(part.num_rows for part in held) > most:
+            rows = pa.Table.from_batches(held)
+            while rows.num_rows > size:
+                yield rows.slice(0, size), block
+                rows, block = rows.slice(size), block + 1
+            held = rows.combine_chunks().to_batches()
+        if more < len(node):
+            if block:
+                yield pa.Table.from_batches(held), block
+                held, block = [], 0
+            last = max(more, int(np.searchsorted(node, node[-1])))
+            yield pa.Table.from_batches([*held, batch.slice(more, last - more)]), None
+            held = [batch.slice(last)]
+    if held:
+        yield pa.Table.from_batches(held), block or None
+
+
+def _columns(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """The node, doc_id, class, set size, depth and sketch of each row."""
+    plain = (rows.column(c).to_numpy() for c in ("node", "doc_id", "class", "n_shingles", "depth"))
+    return *plain, np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(rows.num_rows, TOKENS // 2)
+
+
+def _crowded_nodes(node: np.ndarray, label: np.ndarray, size: np.ndarray, sketch: np.ndarray, similarity: float) -> Iterator[slice]:
+    """The nodes in which documents of different classes may be similar; small nodes are looked through all at once."""
+    if not len(node):
+        return
+    starts = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
+    ends = np.append(starts[1:], len(node))
+    span = np.repeat(ends, ends - starts)
+    index = np.repeat(np.arange(len(starts)), ends - starts)
+    crowded = ends - starts > SMALL_LEAF
+    for step in range(1, SMALL_LEAF):
+        first = np.flatnonzero(~crowded[index] & (np.arange(len(node)) + step < span))
+        if not len(first):
+            break
+        other = first + step
+        near = _similar(sketch[first], size[first], sketch[other], size[other], similarity) > 0
+        crowded[index[first[near & (label[first] != label[other])]]] = True
+    yield from (slice(*ends) for ends in zip(starts[crowded].tolist(), ends[crowded].tolist(), strict=True))
+
+
+def _propose_links(similarity: float) -> Callable:
+    """Propose the strongest link of each document in every small node.
+
+    A node too deep to branch is compared in blocks, each with the first rows of the node; its documents are
+    also paired with themselves, since not all their partners were tried.
+    """
+
+    def forest(doc: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best, parent = np.zeros(len(doc)), np.full(len(doc), -1)
         outside = np.ones(len(doc), dtype=bool)
         for _ in range(len(doc)):
@@ -320,69 +357,102 @@ def _compare(similarity: float, class_pairs: int | None):
             closer = outside & (near > best)
             best[closer], parent[closer] = near[closer], k
         linked = parent >= 0
-        return doc[linked], doc[parent[linked]], doc[:0], doc[:0]
-
-    def block_pairs(doc: np.ndarray, label: np.ndarray, node: np.int64) -> Iterator[pa.RecordBatch]:
-        """Hand back every two blocks of a node that hold different classes as a node of their own."""
-        order = np.lexsort((doc, label))
-        blocks = [order[at : at + LEAF_ROWS // 2] for at in range(0, len(order), LEAF_ROWS // 2)]
-        for k, (one, two) in enumerate(combinations(blocks, 2)):
-            if label[one[0]] != label[two[-1]]:
-                both = np.append(one, two)
-                own = mix(np.array([node]).view(np.uint64) + np.uint64(k + 1)).view(np.int64)
-                yield _pairs(doc[both], None, np.repeat(own, len(both)), np.full(len(both), MAX_DEPTH + 1))
-
-    def leaves(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        node = rows.column("node").to_numpy()
-        doc, label, size = (rows.column(c).to_numpy() for c in ("doc_id", "class", "n_shingles"))
-        depth = rows.column("depth").to_numpy()
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(node), -1)
-        starts = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
-        ends = np.append(starts[1:], len(node))
-        out = [(doc[:0],) * 4]
-        span = np.repeat(ends, ends - starts)
-        index = np.repeat(np.arange(len(starts)), ends - starts)
-        open_leaf = ends - starts > SMALL_LEAF
-        for step in range(1, SMALL_LEAF):
-            first = np.flatnonzero(~open_leaf[index] & (np.arange(len(node)) + step < span))
-            other = first + step
-            near = _similar(sketch[first], size[first], sketch[other], size[other], similarity) > 0
-            open_leaf[index[first[near & (label[first] != label[other])]]] = True
-            if not len(first):
-                break
-        for start, end in zip(starts[open_leaf].tolist(), ends[open_leaf].tolist(), strict=True):
-            whole = slice(start, end)
-            if class_pairs and (label[whole] == label[start]).all():
+        return doc[linked], doc[parent[linked]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub = None
+        for rows, block in _node_runs(batches, LEAF_ROWS):
+            node, doc, label, size, depth, sketch = _columns(rows)
+            if block is None:
+                found = [forest(doc[at], size[at], sketch[at]) for at in _crowded_nodes(node, label, size, sketch, similarity)]
+            elif depth[0] < MAX_DEPTH:
+                yield _pairs(doc, None, node, depth)
                 continue
-            if end - start > LEAF_ROWS and depth[start] < MAX_DEPTH:
-                yield _pairs(doc[whole], None, node[whole], depth[whole])
-            elif end - start > LEAF_ROWS and class_pairs:
-                yield from block_pairs(doc[whole], label[whole], node[start])
             else:
-                if end - start > LEAF_ROWS:
-                    out.append((doc[:0], doc[:0], doc[whole], doc[whole]))
-                for at in range(start, end, LEAF_ROWS):
-                    block = np.r_[start : min(start + 16, at), at : min(at + LEAF_ROWS, end)]
-                    out.append(compare(doc[block], label[block], size[block], sketch[block]))
-        a, b, low, high = (np.concatenate(side) for side in zip(*out, strict=True))
-        for one, two, kind in ((a, b, _LINK), (low, high, _CROWDED)):
-            yield _pairs(np.minimum(one, two), np.maximum(one, two), np.zeros(len(one), np.int64), np.full(len(one), kind))
+                if block == 0:
+                    hub = doc[:HUB_ROWS], size[:HUB_ROWS], sketch[:HUB_ROWS]
+                    found = [forest(doc, size, sketch), (doc, doc)]
+                else:
+                    found = [forest(*(np.concatenate(part) for part in zip(hub, (doc, size, sketch), strict=True))), (doc, doc)]
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+                yield _pairs(np.minimum(a, b), np.maximum(a, b), np.zeros(len(a), np.int64), np.full(len(a), _FINAL))
+
+    return run
+
+
+def _find_apart(similarity: float) -> Callable:
+    """Find the documents of every small node that look similar to one of another class there."""
+
+    def apart(label: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+        names, index, counts = np.unique(label, return_inverse=True, return_counts=True)
+        found = np.zeros(len(label), dtype=bool)
+        if len(names) > 1:
+            for k in np.flatnonzero(index != counts.argmax()).tolist():
+                near = (_similar(sketch[k], size[k], sketch, size, similarity) > 0) & (label != label[k])
+                found |= near
+                found[k] |= near.any()
+        return found
+
+    def parts(doc: np.ndarray, size: np.ndarray, node: np.int64) -> Iterator[pa.RecordBatch]:
+        """The node as it is, or cut into pairs of blocks if its sets are too large for one task."""
+        order = np.argsort(size, kind="stable")
+        block = np.cumsum(size[order]) // BLOCK_SHINGLES
+        if not len(order) or block[-1] < 2:
+            yield _pairs(doc, None, np.full(len(doc), node), np.full(len(doc), _FINAL))
+            return
+        blocks = [order[block == n] for n in np.unique(block)]
+        for k, one in enumerate(blocks):
+            for n, two in enumerate(blocks[k + 1 :] or [one[:0]]):
+                if not len(two) or size[one[-1]] >= similarity * size[two[0]] or n == 0:
+                    both = np.append(one, two)
+                    own = mix(np.array([node]).view(np.uint64) + np.uint64(1 + k * len(blocks) + n)).view(np.int64)
+                    yield _pairs(doc[both], None, np.repeat(own, len(both)), np.full(len(both), _FINAL))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in _node_runs(batches, LEAF_ROWS):
+            node, doc, label, size, depth, sketch = _columns(rows)
+            if block is None:
+                for at in _crowded_nodes(node, label, size, sketch, similarity):
+                    chosen = apart(label[at], size[at], sketch[at])
+                    yield from parts(doc[at][chosen], size[at][chosen], node[at.start])
+            elif depth[0] < MAX_DEPTH:
+                yield _pairs(doc, None, node, depth)
+            else:
+                yield _pairs(doc, np.full(len(doc), block), node, np.full(len(doc), _BLOCK))
+
+    return run
+
+
+def _settle(percent: int) -> Callable:
+    """Link the classes that meet in a node: one confirmed link for every two that it joins."""
+
+    def links(doc: np.ndarray, label: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        size = np.array([len(s) for s in sets])
+        starts = np.cumsum(size) - size
+        names, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        held = np.zeros(len(names), dtype=bool)
+        classes, label, counts = np.unique(label, return_inverse=True, return_counts=True)
+        for k in np.flatnonzero(label != counts.argmax()).tolist():
+            if (label == label[k]).all():
+                return
+            own = shingles[starts[k] : starts[k] + size[k]]
+            held[own] = True
+            shared = np.add.reduceat(held[shingles], starts, dtype=np.int64)
+            held[own] = False
+            similar = 100 * shared >= percent * (size + size[k] - shared)
+            for other in np.flatnonzero(similar & (label != label[k])).tolist():
+                if label[other] != label[k]:
+                    yield int(doc[k]), int(doc[other])
+                    label[label == label[other]] = label[k]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            node = batch.column("node").to_numpy()
-            cut = int(np.searchsorted(node, node[-1]))
-            if held and (cut or node[0] != held[-1].column("node")[-1].as_py()):
-                yield from leaves(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            elif cut:
-                yield from leaves(pa.Table.from_batches([batch.slice(0, cut)]))
-            held.append(batch.slice(cut))
-        if held:
-            yield from leaves(pa.Table.from_batches(held))
+        rows = (row for batch in batches for row in zip(*(batch.column(c) for c in ("node", "doc_id", "class", "shingles")), strict=True))
+        for _, members in groupby(rows, key=lambda row: row[0].as_py()):
+            doc, label, sets = zip(*((d.as_py(), c.as_py(), np.frombuffer(s.as_buffer(), np.uint64)) for _, d, c, s in members), strict=True)
+            found = list(links(np.array(doc), np.array(label), list(sets)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["a", "b"])
 
     return run
 
