@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitreach.llm.chat import rotate_perspectives
@@ -11,8 +11,11 @@ from transitreach.llm.language_model import score_texts
 from transitreach.llm.mixing import DOMAIN_TARGETS, label_domains, mix_to_targets
 from transitreach.llm.near_duplicates import near_duplicates
 from transitreach.llm.packing import pack
+from transitreach.llm.periodic_runs import periodic_runs
 from transitreach.llm.quality_rules import apply_quality_rules
+from transitreach.llm.ranked_search import ranked_search
 from transitreach.llm.repeated_passages import remove_repeats
+from transitreach.llm.similar_vectors import similar_vectors
 from transitreach.llm.tables import documents, labels
 from transitreach.llm.token_counts import token_counts
 from transitreach.llm.toxicity import score_toxicity
@@ -75,3 +78,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of embeddings linked by a cosine of 0.95 or more."""
+    return similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in each text, the one that repeats most often, and digests of all runs and of the collapsed text."""
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+
+    def more_often(best: Column, run: Column) -> Column:
+        better = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(better, run).otherwise(best)
+
+    found = periodic_runs(docs).withColumn("best", F.reduce("runs", none, more_often))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
