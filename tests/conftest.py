@@ -22,6 +22,7 @@ TABLES = (
     "population_points",
     "stop_records",
     "input_lines",
+    "stop_calls",
 )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitreach.operators.stats import distinct_words, top_words as top_of
 from transitreach.operators.stats import word_count as count_words
-from transitreach.sources.files import write_counts
+from transitreach.sources.files import read_text, write_counts
 from transitreach.sources.tables import read_table
 from transitreach.sources.workspace import new_work_dir
 
@@ -33,6 +33,13 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_word_count(spark, lines(spark, data_dir), new_work_dir(spark, "word-count"))
 
 
+def word_count_of_folder(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
+    """Count the words of all text files below a folder; write the counts as text, print the first of them and return all."""
+    counts = run_word_count(spark, read_text(spark, in_path), out_path)
+    counts.show(truncate=False)
+    return counts
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words."""
     return top_of(count_words(lines(spark, data_dir)), 20)

@@ -76,8 +76,8 @@ def export_nested_points(df: DataFrame, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files, one row per line in column ``value``."""
-    return spark.read.text(path)
+    """Every text file in a folder and its subfolders, one row per line in column ``value``."""
+    return spark.read.option("recursiveFileLookup", "true").text(path)
 
 
 def write_counts(df: DataFrame, path: str, key: str = "word", count: str = "count") -> str:

@@ -23,6 +23,7 @@ SCHEMAS = {
         "landing_id bigint, source_file string, snapshot_at timestamp, received_at timestamp, "
         "values array<struct<key:string,value:string>>"
     ),
+    "stop_calls": "call_id bigint, trip_id bigint, line string, day_type string, stop_group string, post string, departs_s int",
     "input_lines": "file_name string, line_no bigint, value string",
 }
 
