@@ -29,3 +29,23 @@ def test_blocks_of_a_large_node_are_compared_with_each_other(spark, monkeypatch)
 def test_deep_nodes_lose_no_more_links(spark, monkeypatch):
     monkeypatch.setattr(near, "LEAF_ROWS", 40)
     assert joined(resembling_pairs(spark, 300, common=220, shared=80, own=32), 300) >= 0.97 * 300
+
+
+def test_documents_that_resemble_each_other_give_fewer_links_than_rows(spark, monkeypatch):
+    seen = {}
+    plain = near.save
+
+    def save(frame, purpose):
+        seen[purpose] = plain(frame, purpose)
+        return seen[purpose]
+
+    monkeypatch.setattr(near, "save", save)
+    docs = resembling_pairs(spark, 2000, common=150, shared=0, own=32)
+    assert near.near_duplicates(docs).where("kept").count() == 4000
+    assert seen["settled"].count() == 0
+    assert seen["proposed"].count() < 40 * 4000
+
+
+def test_every_pair_of_classes_in_a_node_is_settled(spark):
+    docs = resembling_pairs(spark, 1000, common=150, shared=40, own=10)
+    assert joined(docs, 1000) >= 990

@@ -184,7 +184,10 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 def rate_documents(
     docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float, whole: str | None = None
 ) -> DataFrame:
-    """The rows of `mix_to_targets` with the `text_draw` of each as `text_key`; no other domain's lack thins out `whole`."""
+    """The rows of `mix_to_targets` with the `text_draw` of each as `text_key`; no other domain's lack thins out `whole`.
+
+    If the labels name fewer than two domains, nothing tells documents apart, and every rate is 1.
+    """
     domains = list(targets)
     known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain")
     posteriors = learn_posteriors(labelled_sample(docs, known, TRAINING_ROWS), domains)
@@ -194,7 +197,11 @@ def rate_documents(
         ),
         "posteriors",
     )
-    rated = table.withColumn("rate", fit_rates(table, list(targets.values()), most, domains.index(whole) if whole else None))
+    if known.select("domain").distinct().count() > 1:
+        rate = fit_rates(table, list(targets.values()), most, domains.index(whole) if whole else None)
+    else:
+        rate = F.lit(1.0)
+    rated = table.withColumn("rate", rate)
     draw = F.pmod("draw", F.lit(1_000_003)) / 1_000_003
     return rated.select(
         "doc_id", "tokens", "posteriors", "rate", F.floor(F.col("rate") + draw).alias("copies"), F.col("draw").alias("text_key")

@@ -34,6 +34,7 @@ def keep(docs: DataFrame, chosen: DataFrame, text_key: Column | None = None) ->
     named = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
     unnamed = docs.where("doc_id is null")
     if text_key is not None:
-        keys = chosen.where("doc_id is null").select(F.col("text_key").alias("chosen_key")).distinct()
-        unnamed = unnamed.join(keys, text_key == F.col("chosen_key"), "left_semi")
+        name = "_".join(["chosen", *docs.columns])  # no column of the documents has this name
+        keys = chosen.where("doc_id is null").select(F.col("text_key").alias(name)).distinct()
+        unnamed = unnamed.join(keys, text_key == keys[name], "left_semi")
     return named.union(unnamed)

@@ -80,8 +80,10 @@ class ExampleIndex:
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The NEIGHBOURS entries of the highest cosine, and their cosines, best first."""
-        bound = weight @ self.most[term]
         found, cosine = np.zeros(0, dtype=np.int64), np.zeros(0)
+        if not self.blocks:
+            return found, cosine
+        bound = weight @ self.most[term]
         for block in np.argsort(-bound, kind="stable"):
             if len(found) == NEIGHBOURS and bound[block] <= cosine[-1]:
                 break
