@@ -344,19 +344,28 @@ def nearest_candidates(
         return located.withColumn("x", F.when(F.col("level") == top, F.lit(0).cast("long")).otherwise(F.col("x"))) \
             .withColumn("y", F.when(F.col("level") == top, F.lit(0).cast("long")).otherwise(F.col("y")))
 
-    # Start level: the first level whose block holds k stops, and whose bound can reach the radius.
+    # Start level: the first level whose block holds k stops, and whose bound can reach the radius. The former is the
+    # same for all points of a finest cell, so it is looked up once per occupied cell; coarser cells contain finer ones.
     cols = points.columns
-    tried = locate(
-        points.select(*cols, F.explode(F.sequence(_radius_level(sizes, sizes_y, radius_m), F.lit(top))).alias("level"))
+    placed = _cells_at(points, F.lit(float(sizes[0])), F.lit(float(sizes_y[0])), "longitude", "latitude")
+    placed = placed.withColumnsRenamed({"x": "fine_x", "y": "fine_y"})
+    wider = F.pow(F.lit(growth), F.col("level"))
+    tried = (
+        placed.select("fine_x", "fine_y")
+        .distinct()
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top - 1))))
+        .withColumn("x", F.floor(F.col("fine_x") / wider))
+        .withColumn("y", F.floor(F.col("fine_y") / wider))
     )
     first = (
-        tried.join(block_counts, on=["level", "x", "y"], how="left")
-        .where((F.coalesce("_n", F.lit(0)) >= k) | (F.col("level") == top))
-        .groupBy("pk")
-        .agg(F.min("level").alias("level"))
+        tried.join(block_counts.where(F.col("_n") >= k), on=["level", "x", "y"])
+        .groupBy("fine_x", "fine_y")
+        .agg(F.min("level").alias("_first"))
     )
+    level = F.greatest(F.coalesce("_first", F.lit(top)), _radius_level(sizes, sizes_y, radius_m))
     parts = pair_partitions(points)
-    pending = checkpoint(points.join(first, on="pk", how="inner").repartition(parts, "pk", "m"))
+    started = placed.join(first, on=["fine_x", "fine_y"], how="left").select(*cols, level.alias("level"))
+    pending = checkpoint(started.repartition(parts, "pk", "m"))
     settled: list[DataFrame] = []
     rounds = 0
     while True:
