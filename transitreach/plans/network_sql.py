@@ -65,3 +65,32 @@ SELECT l.line, (SELECT count(*) FROM calling c WHERE c.line = l.line) AS stops,
        (SELECT coalesce(sum(people), 0) FROM shared s WHERE s.line = l.line)::BIGINT AS served,
        (SELECT coalesce(sum(people), 0) FROM shared s WHERE s.line = l.line AND lines = 1)::BIGINT AS only_here
 FROM (SELECT DISTINCT line FROM stop_calls) l"""
+
+
+HOURLY_COVERAGE_SQL = f"""
+WITH {_NEAR_CTE},
+service AS (
+  SELECT DISTINCT c.day_type, (c.departs_s // 3600) % 24 AS hour, s.stop_group, s.post
+  FROM stop_calls c JOIN cur s USING (stop_group, post) WHERE c.departs_s IS NOT NULL
+),
+found AS (SELECT DISTINCT v.day_type, v.hour, n.id, n.people FROM service v JOIN near n USING (stop_group, post) WHERE n.d < 1000)
+SELECT d.day_type, h.hour::INTEGER AS hour,
+       (SELECT count(*) FROM service v WHERE v.day_type = d.day_type AND v.hour = h.hour) AS stops,
+       (SELECT coalesce(sum(people), 0) FROM found f WHERE f.day_type = d.day_type AND f.hour = h.hour)::BIGINT AS population
+FROM (SELECT DISTINCT day_type FROM stop_calls) d CROSS JOIN range(24) h(hour)"""
+
+TRANSFER_WAITS_SQL = """
+WITH calls AS (
+  SELECT *, min(departs_s) OVER (PARTITION BY trip_id) AS first_s, max(departs_s) OVER (PARTITION BY trip_id) AS last_s
+  FROM stop_calls WHERE stop_group IS NOT NULL AND departs_s IS NOT NULL
+),
+departures AS (SELECT DISTINCT day_type, stop_group, line, departs_s FROM calls WHERE departs_s < last_s),
+waits AS (
+  SELECT a.call_id, a.day_type, a.stop_group, a.line AS from_line, d.line AS to_line,
+         min(d.departs_s) FILTER (WHERE d.departs_s >= a.departs_s) - a.departs_s AS wait_s
+  FROM calls a JOIN departures d ON a.day_type = d.day_type AND a.stop_group = d.stop_group AND a.line <> d.line
+  WHERE a.departs_s > a.first_s GROUP BY a.call_id, a.day_type, a.stop_group, a.line, d.line, a.departs_s
+)
+SELECT day_type, stop_group, from_line, to_line, count(*) AS arrivals, count(*) - count(wait_s) AS missed,
+       avg(wait_s) AS mean_wait_s, max(wait_s)::BIGINT AS longest_wait_s
+FROM waits GROUP BY ALL"""
