@@ -7,7 +7,7 @@ import numpy as np
 from transitreach.config import Extent
 from transitreach.operators.coverage import within_radius
 from transitreach.operators.siting import choose_sites
-from transitreach.operators.spatial import distinct_points
+from transitreach.operators.spatial import distinct_points, nearest_candidates
 from transitreach.operators.timetable import earliest_arrivals
 
 
@@ -81,3 +81,12 @@ def test_new_sites_equal_a_search_over_all_pairs(spark):
 
 def test_no_sites_without_people(spark):
     assert choose_sites(people_at(spark, []), stops_at(spark, []), 10, 1000.0, 404, 265).count() == 0
+
+
+def test_nearest_stops_are_the_same_when_both_sides_shuffle(spark):
+    rng = np.random.default_rng(9)
+    points = [(n + 1, *spot) for n, spot in enumerate(rng.normal((21.0, 52.2), 0.05, (80, 2)).tolist())] + [(500, 0.0, 0.0)]
+    stops = [(str(n), "1", *spot) for n, spot in enumerate(rng.normal((21.0, 52.2), 0.03, (30, 2)).tolist())]
+    found = nearest_candidates(people_at(spark, points), stops_at(spark, stops), k=1, broadcast_max_rows=0)
+    nearest = {(p, min(stops, key=lambda s: metres(lon, lat, s[2], s[3]))[0]) for p, lon, lat in points}
+    assert {(r["population"], r["stop_group"]) for r in found.select("population", "stop_group").collect()} == nearest

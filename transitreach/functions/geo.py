@@ -6,7 +6,6 @@ code generation.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -75,19 +74,3 @@ def is_finite(c) -> Column:
     """True for a non-null value that is neither NaN nor infinite."""
     v = _col(c)
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-
-
-def lon_gap_lower_bound_m(lat, gap_deg: float, radius_m: float = EARTH_RADIUS_M) -> Column:
-    """Smallest possible distance from a point at latitude ``lat`` to any
-    position whose longitude differs by at least ``gap_deg`` (at most 90°).
-
-    The distance from a point to the great circle of a meridian Δλ away is
-    ``asin(cos φ · sin Δλ)``, which bounds every position on that meridian.
-    """
-    gap = min(gap_deg, 90.0)
-    return F.lit(radius_m) * F.asin(F.cos(F.radians(_col(lat))) * F.lit(math.sin(math.radians(gap))))
-
-
-def lat_gap_lower_bound_m(gap_deg: float, radius_m: float = EARTH_RADIUS_M) -> float:
-    """Smallest distance between two positions whose latitudes differ by ``gap_deg``."""
-    return radius_m * math.radians(min(gap_deg, 180.0))

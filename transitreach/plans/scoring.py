@@ -392,9 +392,3 @@ def score_change_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("_c.score_after") - F.col("_c.score_before")).alias("score_change"),
         )
     )
-
-
-def stored_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Scores written by the scoring job, read back with their schema."""
-    return spark.read.schema(SCORE_SCHEMA).json(path)
-

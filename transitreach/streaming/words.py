@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitreach.functions.text import tokens
 from transitreach.sources.tables import SCHEMAS
-from transitreach.streaming.tables import VersionedTable, upsert
+from transitreach.streaming.tables import BucketedTable
 
 COUNT_SCHEMA = "word string, count bigint"
 
@@ -17,10 +17,10 @@ def run_word_count_stream(
 ) -> DataFrame:
     """Count words of every landed line file not yet processed; returns the count table.
 
-    The running counts live in the stream's state store; each batch upserts
-    the words it changed into a new version of the table.
+    The running counts live in the stream's state store; each batch rewrites
+    only the buckets of the table that hold words it changed.
     """
-    table = VersionedTable(spark, table_dir, COUNT_SCHEMA)
+    table = BucketedTable(spark, table_dir, COUNT_SCHEMA, key="word")
     lines = (
         spark.readStream.schema(SCHEMAS["input_lines"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -31,9 +31,9 @@ def run_word_count_stream(
     )
 
     def each_batch(changed: DataFrame, epoch: int) -> None:
-        earlier = [v for v in table.versions() if v < epoch]
-        current = table.read(earlier[-1]) if earlier else spark.createDataFrame([], COUNT_SCHEMA)
-        table.commit(upsert(current, changed.select("word", "count"), ["word"]), epoch)
+        changed = changed.select("word", "count").persist()
+        table.commit(changed, epoch)
+        changed.unpersist()
 
     query = (
         counts.writeStream.outputMode("update")
