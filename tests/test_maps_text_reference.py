@@ -24,3 +24,8 @@ def test_matches_reference(spark, sf_mid, name, job, sql):
     got = rows_of_spark(job(spark, sf_mid))
     want = rows_of_duck(duck_for(sf_mid), sql)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("job,sql", [(text.word_count, text_sql.WORD_COUNT_SQL), (text.top_words, text_sql.TOP_WORDS_SQL)])
+def test_odd_lines(spark, odd_rows, job, sql):
+    assert_same_rows(rows_of_spark(job(spark, odd_rows)), rows_of_duck(duck_for(odd_rows), sql))
