@@ -22,6 +22,11 @@ def band_names(edges: Sequence[float] = BAND_EDGES_M) -> list[str]:
     return [f"{int(lo)}_{int(hi)}_stops" for lo, hi in zip(edges[:-1], edges[1:])]
 
 
+def settled_name(band: str) -> str:
+    """Column that holds the stops of a band that were counted without being paired."""
+    return f"settled_{band}"
+
+
 # A merged point: hash of its key (so sorts compare longs), key, multiplicity.
 POINT_GROUP = ("ph", "pk", "m")
 
@@ -57,18 +62,28 @@ def score_points(
     band; ``score = ceil(Σ weight·count / population)``, null for population
     0; ``avg_3_distances`` is the mean of the ``k`` smallest distances when
     each is repeated ``m`` times, or of all of them if there are fewer.
+
+    Pairs may leave out stops that were counted by block. They then carry the
+    number left out per band, and ``counted``, false for a pair whose stop is
+    among those numbers already.
     """
     # Equal distances give the same mean whichever stop ranks first, so the
     # window sorts narrow rows on distance alone.
-    narrow = pairs.select(*POINT_GROUP, "population", "longitude", "latitude", "distance")
-    ranked = rank_by_distance(narrow, tie=())
     names = band_names(edges)
+    by_block = "counted" in pairs.columns
+    extra = ["counted", *map(settled_name, names)] if by_block else []
+    narrow = pairs.select(*POINT_GROUP, "population", "longitude", "latitude", "distance", *extra)
+    ranked = rank_by_distance(narrow, tie=())
     m = F.col("m")
     take = _take(F.col("rank"), m, k)
-    bands = [
-        (F.count_if((F.col("distance") >= lo) & (F.col("distance") < hi)) * F.col("m")).alias(name)
-        for (lo, hi), name in zip(zip(edges[:-1], edges[1:]), names)
-    ]
+
+    def stops_in(lo: float, hi: float, name: str) -> Column:
+        inside = (F.col("distance") >= lo) & (F.col("distance") < hi)
+        if by_block:
+            return F.count_if(inside & F.col("counted")) + F.first(settled_name(name))
+        return F.count_if(inside)
+
+    bands = [(stops_in(lo, hi, name) * m).alias(name) for lo, hi, name in zip(edges[:-1], edges[1:], names)]
     agg = ranked.groupBy(*POINT_GROUP).agg(
         F.first("population").alias("population"),
         F.first("longitude").alias("longitude"),

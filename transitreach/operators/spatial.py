@@ -189,6 +189,21 @@ def stop_side(stops: DataFrame, extra: Sequence[str] = ("stop_group", "post")) -
     )
 
 
+def cell_sides(
+    points: DataFrame,
+    stops: DataFrame,
+    ring: int = 0,
+    left: float = CITY_EXTENT.left,
+    bottom: float = CITY_EXTENT.bottom,
+    cell_size: float = JOIN_CELL_DEG,
+) -> tuple[DataFrame, DataFrame]:
+    """Points in their cell ``x, y``, and stops copied into every cell whose points they pair with."""
+    p = assign_grid(points, left, bottom, cell_size).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    s = assign_grid(stop_side(stops, [c for c in stops.columns if c not in ("longitude", "latitude")]),
+                    left, bottom, cell_size, lon="bus_stop_longitude", lat="bus_stop_latitude")
+    return p, spread_over_ring(s.where(F.col("x").isNotNull() & F.col("y").isNotNull()), ring)
+
+
 def cell_pairs(
     points: DataFrame,
     stops: DataFrame,
@@ -203,11 +218,12 @@ def cell_pairs(
     ``ring=0`` pairs a point only with the stops of its own cell; ``ring=1``
     with those of the 3×3 block around it. Adds ``distance`` in metres.
     """
-    p = assign_grid(points, left, bottom, cell_size).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    s = assign_grid(stop_side(stops, [c for c in stops.columns if c not in ("longitude", "latitude")]),
-                    left, bottom, cell_size, lon="bus_stop_longitude", lat="bus_stop_latitude")
-    s = spread_over_ring(s.where(F.col("x").isNotNull() & F.col("y").isNotNull()), ring)
-    pairs = join_on_cells(p, s, broadcast_max_rows=broadcast_max_rows)
+    p, s = cell_sides(points, stops, ring, left, bottom, cell_size)
+    return with_distance(join_on_cells(p, s, broadcast_max_rows=broadcast_max_rows))
+
+
+def with_distance(pairs: DataFrame) -> DataFrame:
+    """Add the ``distance`` in metres between a pair's point and stop."""
     return pairs.withColumn(
         "distance", haversine_m("longitude", "latitude", "bus_stop_longitude", "bus_stop_latitude")
     )
@@ -376,7 +392,7 @@ def nearest_candidates(
             "_bound",
             F.when(F.col("level") == top, F.lit(float("inf"))).otherwise(_block_bound(_size_of(F.col("level"), sizes), _size_of(F.col("level"), sizes_y))),
         )
-        pairs = _with_distance(join_on_cells(p, stop_copies, keys=("level", "x", "y"), broadcast=small))
+        pairs = with_distance(join_on_cells(p, stop_copies, keys=("level", "x", "y"), broadcast=small))
         if k <= 0:
             # Only the radius matters: a point is settled as soon as its block
             # bound covers the radius, whatever its candidates.
@@ -421,9 +437,3 @@ def nearest_candidates(
 def _empty_pairs(points: DataFrame, stops: DataFrame) -> DataFrame:
     fields = points.schema.fields + stops.schema.fields + [T.StructField("distance", T.DoubleType())]
     return points.sparkSession.createDataFrame([], T.StructType(fields))
-
-
-def _with_distance(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn(
-        "distance", haversine_m("longitude", "latitude", "bus_stop_longitude", "bus_stop_latitude")
-    )

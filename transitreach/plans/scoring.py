@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitreach.config import BAND_EDGES_M, NEAREST_K
 from transitreach.operators import spatial as sp
+from transitreach.operators.blocks import scoring_pairs
 from transitreach.operators.ordered import sequence_rows
 from transitreach.operators.records import extract_stops
 from transitreach.operators.scoring import k_nearest, preview, score_points, score_report
@@ -30,8 +31,7 @@ RADIUS_SEARCH_CELL_DEG = 0.03
 
 def score(points_df: DataFrame, stops: DataFrame, ring: int = 0) -> DataFrame:
     """Scored points: stops paired within ``ring`` grid cells of the point's own cell."""
-    pairs = sp.cell_pairs(sp.distinct_points(points_df), stops, ring=ring)
-    return score_report(score_points(pairs))
+    return score_report(score_points(scoring_pairs(sp.distinct_points(points_df), stops, ring)))
 
 
 def score_exact(points_df: DataFrame, stops: DataFrame) -> DataFrame:
