@@ -8,7 +8,7 @@ import pytest
 
 from tests.frames import assert_same_rows, rows_of_spark
 from transitreach.operators.blocks import scoring_pairs
-from transitreach.operators.scoring import score_points, score_report
+from transitreach.operators.scoring import score_by_service, score_points, score_report
 from transitreach.operators.spatial import distinct_points
 
 POSITION = "longitude double, latitude double"
@@ -41,6 +41,16 @@ def test_blocks_give_the_scores_of_all_pairs(spark, ring, stops, most):
     assert_same_rows(rows_of_spark(score_report(score_points(by_block))), rows_of_spark(score_report(score_points(every))))
 
 
+def test_blocks_add_up_the_service_of_all_stops(spark):
+    people, places = city(spark, 150, 600)
+    places = places.selectExpr("*", "CAST(stop_group AS BIGINT) % 7 AS service")
+    every, by_block = (
+        score_by_service(scoring_pairs(people, places, k=1, weight="service", dense_cell_stops=dense))
+        for dense in (1_000_000, 0)
+    )
+    assert_same_rows(rows_of_spark(by_block), rows_of_spark(every))
+
+
 def test_pairs_grow_slower_than_stops(spark):
     pairs = [scoring_pairs(*city(spark, 100, stops), dense_cell_stops=0).count() for stops in (2_000, 20_000)]
     every = scoring_pairs(*city(spark, 100, 20_000), dense_cell_stops=1_000_000).count()

@@ -12,6 +12,7 @@ CASES = [
     ("accessibility_score", scoring.accessibility_score, scoring_sql.ACCESSIBILITY_SCORE_SQL),
     ("accessibility_score_ring1", scoring.accessibility_score_ring1, scoring_sql.ACCESSIBILITY_SCORE_RING1_SQL),
     ("accessibility_score_exact", scoring.accessibility_score_exact, scoring_sql.ACCESSIBILITY_SCORE_EXACT_SQL),
+    ("service_weighted_score", scoring.service_weighted_score, scoring_sql.SERVICE_WEIGHTED_SCORE_SQL),
     ("point_stop_pairs", scoring.point_stop_pairs, scoring_sql.POINT_STOP_PAIRS_SQL),
     ("k_nearest_stops", scoring.k_nearest_stops, scoring_sql.K_NEAREST_STOPS_SQL),
     ("nearest_stop_distance", scoring.nearest_stop_distance, scoring_sql.NEAREST_STOP_DISTANCE_SQL),

@@ -38,6 +38,7 @@ def scoring_pairs(
     k: int = NEAREST_K,
     dense_cell_stops: int = DENSE_CELL_STOPS,
     broadcast_max_rows: int = sp.BROADCAST_MAX_ROWS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Pairs from which :func:`~transitreach.operators.scoring.score_points` gets each point's exact score.
 
@@ -45,7 +46,8 @@ def scoring_pairs(
     cells. If the busiest cell has at most ``dense_cell_stops`` stops, these
     are all pairs. Otherwise stops that were counted by block are missing:
     their numbers per band stand in the ``settled`` columns, and ``counted``
-    tells whether a pair still adds to a band.
+    tells whether a pair still adds to a band. With ``weight``, a column of
+    ``stops``, a stop counts by that number instead of as one.
     """
     p, s = sp.cell_sides(points, stops, ring)
     load = s.groupBy("x", "y").count().agg(F.max("count").alias("busiest"), F.sum("count").alias("copies")).first()
@@ -61,7 +63,7 @@ def scoring_pairs(
     s = checkpoint(_in_blocks(s, side, "bus_stop_longitude", "bus_stop_latitude", "s"))
     undecided = _undecided_blocks(
         checkpoint(_boxes(p, "longitude", "latitude", "p")),
-        checkpoint(_boxes(s, "bus_stop_longitude", "bus_stop_latitude", "s")),
+        checkpoint(_boxes(s, "bus_stop_longitude", "bus_stop_latitude", "s", weight)),
         halvings, edges, k,
     )
     near = sp.join_on_cells(p, undecided, keys=("x", "y", "px", "py"), broadcast_max_rows=broadcast_max_rows)
@@ -76,11 +78,11 @@ def _in_blocks(df: DataFrame, side: float, lon: str, lat: str, of: str) -> DataF
     })
 
 
-def _boxes(df: DataFrame, lon: str, lat: str, of: str) -> DataFrame:
-    """Per finest block the bounding box of its members and their number."""
+def _boxes(df: DataFrame, lon: str, lat: str, of: str, weight: str | None = None) -> DataFrame:
+    """Per finest block the bounding box of its members, their number and their weight."""
     return df.groupBy("x", "y", f"{of}x", f"{of}y").agg(
         F.min(lon).alias("left"), F.max(lon).alias("right"), F.min(lat).alias("bottom"), F.max(lat).alias("top"),
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.sum(weight or F.lit(1)).alias("weight"),
     )
 
 
@@ -90,7 +92,7 @@ def _circles(boxes: DataFrame, halvings_left: int, of: str) -> DataFrame:
         boxes.withColumns({c: F.shiftright(c, halvings_left) for c in (f"{of}x", f"{of}y")})
         .groupBy("x", "y", f"{of}x", f"{of}y")
         .agg(F.min("left").alias("left"), F.max("right").alias("right"), F.min("bottom").alias("bottom"),
-             F.max("top").alias("top"), F.sum("n").alias("n"))
+             F.max("top").alias("top"), F.sum("n").alias("n"), F.sum("weight").alias("weight"))
     )
     # The haversine formula with half the box's sides, at its widest parallel, is an upper bound from centre to corner.
     widest = (
@@ -102,7 +104,7 @@ def _circles(boxes: DataFrame, halvings_left: int, of: str) -> DataFrame:
     across = F.cos(F.radians(widest)) * F.sin(F.radians(F.col("right") - F.col("left")) / 4)
     radius = F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(up * up + across * across)))
     return merged.select(
-        "x", "y", f"{of}x", f"{of}y", F.col("n").alias(f"{of}_n"),
+        "x", "y", f"{of}x", f"{of}y", F.col("n").alias(f"{of}_n"), F.col("weight").alias(f"{of}_weight"),
         ((F.col("left") + F.col("right")) / 2).alias(f"{of}_lon"),
         ((F.col("bottom") + F.col("top")) / 2).alias(f"{of}_lat"),
         radius.alias(f"{of}_radius"),
@@ -149,7 +151,7 @@ def _undecided_blocks(
         crosses = band != _band(F.col("_most"), edges)
         decided = F.col("counted") & ~crosses
         sums = {
-            c: F.col(c) + F.coalesce(F.sum(F.when(decided & (band == i), F.col("s_n"))).over(block), F.lit(0))
+            c: F.col(c) + F.coalesce(F.sum(F.when(decided & (band == i), F.col("s_weight"))).over(block), F.lit(0))
             for i, c in enumerate(settled)
         }
         undecided = checkpoint(

@@ -49,6 +49,15 @@ def _take(rank: Column, m: Column, k: int) -> Column:
     return F.greatest(F.lit(0), F.least(m, F.lit(k) - (rank - 1) * m))
 
 
+def _in_band(weight: Column, lo: float, hi: float, name: str, by_block: bool) -> Column:
+    """Weight of a point's stops in one band, those that were counted by block included."""
+    inside = (F.col("distance") >= lo) & (F.col("distance") < hi)
+    if by_block:
+        inside = inside & F.col("counted")
+    paired = F.sum(F.when(inside, weight).otherwise(0))
+    return paired + F.first(settled_name(name)) if by_block else paired
+
+
 def score_points(
     pairs: DataFrame,
     edges: Sequence[float] = BAND_EDGES_M,
@@ -76,14 +85,10 @@ def score_points(
     ranked = rank_by_distance(narrow, tie=())
     m = F.col("m")
     take = _take(F.col("rank"), m, k)
-
-    def stops_in(lo: float, hi: float, name: str) -> Column:
-        inside = (F.col("distance") >= lo) & (F.col("distance") < hi)
-        if by_block:
-            return F.count_if(inside & F.col("counted")) + F.first(settled_name(name))
-        return F.count_if(inside)
-
-    bands = [(stops_in(lo, hi, name) * m).alias(name) for lo, hi, name in zip(edges[:-1], edges[1:], names)]
+    bands = [
+        (_in_band(F.lit(1), lo, hi, name, by_block) * m).alias(name)
+        for lo, hi, name in zip(edges[:-1], edges[1:], names)
+    ]
     agg = ranked.groupBy(*POINT_GROUP).agg(
         F.first("population").alias("population"),
         F.first("longitude").alias("longitude"),
@@ -95,6 +100,38 @@ def score_points(
     return agg.withColumn("score", F.ceil(F.try_divide(weighted.cast("double"), F.col("population").cast("double"))))
 
 
+def score_by_service(
+    pairs: DataFrame,
+    edges: Sequence[float] = BAND_EDGES_M,
+    weights: Sequence[int] = BAND_WEIGHTS,
+    per_stop: int = 24,
+) -> DataFrame:
+    """One row per point with a pair, scored by the ``service`` of its stops, a whole number of departures.
+
+    ``per_stop`` departures weigh as much as one stop does in
+    :func:`score_points`. The score is the exact ratio rounded up, null for
+    population 0. Needs no ranking, so pairs are only aggregated.
+    """
+    by_block = "counted" in pairs.columns
+    names = band_names(edges)
+    served = [n.replace("_stops", "_departures") for n in names]
+    per_point = pairs.groupBy(*POINT_GROUP).agg(
+        *[F.first(c).alias(c) for c in ("population", "longitude", "latitude")],
+        *[
+            (_in_band(F.col("service"), lo, hi, name, by_block) * F.col("m")).alias(out)
+            for lo, hi, name, out in zip(edges[:-1], edges[1:], names, served)
+        ],
+    )
+    total = sum((F.col(f"`{n}`") * w for n, w in zip(served, weights)), F.lit(0)).cast("bigint")
+    people = F.nullif(F.col("population").cast("bigint") * per_stop, F.lit(0))
+    # Whole-number division drops the fraction; a positive one rounds up.
+    score = F.call_function("div", total, people) + F.when((total % people != 0) & (people > 0), 1).otherwise(0)
+    return per_point.select(
+        F.col("population").cast("bigint").alias("population"), "longitude", "latitude",
+        *[F.col(f"`{n}`").cast("bigint").alias(n) for n in served], score.cast("bigint").alias("score"),
+    )
+
+
 def score_report(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The scored-point columns in their output order and types, after any ``extra`` columns."""
     return df.select(

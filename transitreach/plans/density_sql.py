@@ -52,6 +52,24 @@ WITH {DENSITY_POINTS_CTE}
 SELECT image_id, population, longitude, latitude FROM dp
 """
 
+# Each map's points that no newer map with points covers, summed on cells of 0.001 degrees.
+POPULATION_MOSAIC_SQL = f"""
+WITH {DENSITY_POINTS_CTE},
+maps AS (SELECT * FROM map_extents WHERE image_id IN (SELECT image_id FROM dp)),
+seen AS (
+  SELECT dp.* FROM dp JOIN maps o USING (image_id)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM maps n
+    WHERE (n.captured_on > o.captured_on OR (n.captured_on = o.captured_on AND n.image_id > o.image_id))
+      AND dp.longitude >= n.left_lon AND dp.longitude < n.right_lon
+      AND dp.latitude > n.bottom_lat AND dp.latitude <= n.top_lat)
+)
+SELECT (round(longitude * 1e6)::BIGINT - (round(longitude * 1e6)::BIGINT % 1000 + 1000) % 1000) // 1000 AS x,
+       (round(latitude * 1e6)::BIGINT - (round(latitude * 1e6)::BIGINT % 1000 + 1000) % 1000) // 1000 AS y,
+       sum(population)::BIGINT AS population, count(*) AS points, count(DISTINCT image_id) AS maps
+FROM seen GROUP BY x, y
+"""
+
 NESTED_POINTS_EXPORT_SQL = f"""
 WITH {DENSITY_POINTS_CTE}
 SELECT image_id, {{'lon': longitude, 'lat': latitude}} AS coordinates, population::DOUBLE AS population FROM dp

@@ -16,11 +16,12 @@ from transitreach.operators import spatial as sp
 from transitreach.operators.blocks import scoring_pairs
 from transitreach.operators.ordered import sequence_rows
 from transitreach.operators.records import extract_stops
-from transitreach.operators.scoring import k_nearest, preview, score_points, score_report
+from transitreach.operators.scoring import k_nearest, preview, score_by_service, score_points, score_report
 from transitreach.operators.snapshots import post_states, snapshot_index
 from transitreach.operators.stats import approx_quantiles, histogram
 from transitreach.plans.common import points, records, scoring_stops, written_json, written_parquet
 from transitreach.sources.files import SCORE_SCHEMA
+from transitreach.sources.tables import read_table
 
 
 # Finest search cells: small when only the nearest stops matter, and about
@@ -64,6 +65,24 @@ def accessibility_score_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_exact(points(spark, data_dir), scoring_stops(records(spark, data_dir)))
 
 
+def service_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each point by how often the stops of its cell are served on a workday.
+
+    A stop without a departure counts nothing, but its points keep their row.
+    """
+    departures = (
+        read_table(spark, data_dir, "stop_calls")
+        .where((F.col("day_type") == "workday") & F.col("departs_s").isNotNull())
+        .groupBy("stop_group", "post")
+        .agg(F.count(F.lit(1)).alias("service"))
+    )
+    stops = scoring_stops(records(spark, data_dir)).join(departures, on=["stop_group", "post"], how="left")
+    pairs = scoring_pairs(
+        sp.distinct_points(points(spark, data_dir)), stops.fillna(0, "service"), k=1, weight="service"
+    )
+    return score_by_service(pairs)
+
+
 def point_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs of the scoring job with their distance; a repeated point row repeats its pairs."""
     valid = sp.valid_points(points(spark, data_dir))

@@ -109,6 +109,30 @@ pairs AS (
 {_score_from('pairs')}
 """
 
+SERVICE_WEIGHTED_SCORE_SQL = f"""
+WITH {SCORING_INPUTS_CTE},
+calls AS (
+  SELECT stop_group, post, count(departs_s) AS service FROM stop_calls WHERE day_type = 'workday' GROUP BY ALL
+),
+pairs AS (
+  SELECT p.*, coalesce(c.service, 0) AS service, {_D} AS d
+  FROM pts p JOIN stp s ON p.x = s.x AND p.y = s.y
+  LEFT JOIN calls c ON c.stop_group = s.stop_group AND c.post = s.post
+),
+agg AS (
+  SELECT population::BIGINT AS population, longitude, latitude,
+         any_value(m) * coalesce(sum(service) FILTER (WHERE d < 100), 0) AS n1,
+         any_value(m) * coalesce(sum(service) FILTER (WHERE d >= 100 AND d < 1000), 0) AS n2,
+         any_value(m) * coalesce(sum(service) FILTER (WHERE d >= 1000 AND d < 2000), 0) AS n3
+  FROM pairs GROUP BY ALL
+)
+SELECT population, longitude, latitude, n1::BIGINT AS "0_100_departures", n2::BIGINT AS "100_1000_departures",
+       n3::BIGINT AS "1000_2000_departures",
+       CASE WHEN population > 0 THEN ((10 * n1 + 5 * n2 + n3 + 24 * population - 1) // (24 * population))::BIGINT
+            WHEN population < 0 THEN -((10 * n1 + 5 * n2 + n3) // (-24 * population))::BIGINT END AS score
+FROM agg
+"""
+
 POINT_STOP_PAIRS_SQL = f"""
 WITH {SCORING_INPUTS_CTE},
 rows_ AS (
