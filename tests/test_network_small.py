@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from transitreach.config import Extent
 from transitreach.operators.coverage import within_radius
+from transitreach.operators.nearest import nearest_candidates
 from transitreach.operators.siting import choose_sites
-from transitreach.operators.spatial import distinct_points, nearest_candidates
+from transitreach.operators.spatial import distinct_points
 from transitreach.operators.timetable import earliest_arrivals
 
 
@@ -83,10 +85,27 @@ def test_no_sites_without_people(spark):
     assert choose_sites(people_at(spark, []), stops_at(spark, []), 10, 1000.0, 404, 265).count() == 0
 
 
-def test_nearest_stops_are_the_same_when_both_sides_shuffle(spark):
+@pytest.mark.parametrize("far_pairs", [1_000_000, 0])
+def test_nearest_stops_are_the_same_when_both_sides_shuffle(spark, far_pairs):
     rng = np.random.default_rng(9)
     points = [(n + 1, *spot) for n, spot in enumerate(rng.normal((21.0, 52.2), 0.05, (80, 2)).tolist())] + [(500, 0.0, 0.0)]
     stops = [(str(n), "1", *spot) for n, spot in enumerate(rng.normal((21.0, 52.2), 0.03, (30, 2)).tolist())]
-    found = nearest_candidates(people_at(spark, points), stops_at(spark, stops), k=1, broadcast_max_rows=0)
+    found = nearest_candidates(people_at(spark, points), stops_at(spark, stops), k=1, broadcast_max_rows=0, most_far_pairs=far_pairs)
     nearest = {(p, min(stops, key=lambda s: metres(lon, lat, s[2], s[3]))[0]) for p, lon, lat in points}
     assert {(r["population"], r["stop_group"]) for r in found.select("population", "stop_group").collect()} == nearest
+
+
+@pytest.mark.parametrize("k,radius", [(3, 0.0), (2, 900_000.0), (0, 900_000.0)])
+def test_far_points_find_their_stops_by_blocks(spark, k, radius):
+    """Made-up stops all over the earth, the antimeridian and a pole included, with points far from most of them."""
+    rng = np.random.default_rng(4)
+    stops = [(str(n), "1", *spot) for n, spot in enumerate(rng.uniform((-180, -90), (180, 90), (150, 2)).tolist())]
+    stops += [("edge", "1", 179.99, 10.0), ("edge", "2", -179.99, 10.1), ("pole", "1", 12.0, 90.0)]
+    points = [(n + 1, *spot) for n, spot in enumerate(rng.uniform((-180, -90), (180, 90), (40, 2)).tolist())]
+    points += [(600, 180.0, 10.0), (601, -100.0, 89.9)]
+    found = nearest_candidates(people_at(spark, points), stops_at(spark, stops), k, radius, most_far_pairs=0)
+    got = {(r["population"], r["stop_group"], r["post"]) for r in found.collect()}
+    for number, lon, lat in points:
+        ordered = sorted((metres(lon, lat, s[2], s[3]), s[0], s[1]) for s in stops)
+        want = {(number, *s[1:]) for rank, s in enumerate(ordered) if rank < k or s[0] < radius}
+        assert {row for row in got if row[0] == number} == want

@@ -26,6 +26,8 @@ from transitreach.sources.workspace import checkpoint
 DENSE_CELL_STOPS = 2_000
 # Blocks along a cell's side: at first, and at most. Each step halves a block's sides.
 FIRST_BLOCKS, MOST_BLOCKS = 8, 256
+# Sizes of the blocks that far points are searched with, as doublings of a join cell's side; the first spans 205 degrees.
+FAR_HALVINGS = (12, 9, 6, 3, 0)
 # Slack (metres) that keeps rounding from moving a distance across a bound.
 _MARGIN_M = 0.01
 
@@ -59,15 +61,35 @@ def scoring_pairs(
     while FIRST_BLOCKS << halvings < MOST_BLOCKS and (FIRST_BLOCKS << halvings) ** 2 < load["busiest"]:
         halvings += 1
     side = JOIN_CELL_DEG / (FIRST_BLOCKS << halvings)
+    return _pairs_by_blocks(p, s, side, range(halvings, -1, -1), edges, k, 0.0, broadcast_max_rows, weight)
+
+
+def nearest_by_blocks(
+    points: DataFrame, stops: DataFrame, k: int, radius_m: float, broadcast_max_rows: int = sp.BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Pairs that hold each point's ``k`` nearest stops and all stops within ``radius_m``, wherever on earth they lie."""
+    whole = {"x": F.lit(0), "y": F.lit(0)}
+    pairs = _pairs_by_blocks(
+        points.withColumns(whole), stops.withColumns(whole), JOIN_CELL_DEG, FAR_HALVINGS, (0.0,), k, radius_m,
+        broadcast_max_rows,
+    )
+    return pairs.drop("x", "y", "counted")
+
+
+def _pairs_by_blocks(
+    p: DataFrame, s: DataFrame, side: float, halvings: Sequence[int], edges: Sequence[float], k: int, radius_m: float,
+    broadcast_max_rows: int, weight: str | None = None,
+) -> DataFrame:
+    """Pairs of points and stops of equal ``x, y`` that blocks leave undecided; ``side`` is that of the finest blocks."""
     p = _in_blocks(p, side, "longitude", "latitude", "p")
     s = checkpoint(_in_blocks(s, side, "bus_stop_longitude", "bus_stop_latitude", "s"))
     undecided = _undecided_blocks(
         checkpoint(_boxes(p, "longitude", "latitude", "p")),
         checkpoint(_boxes(s, "bus_stop_longitude", "bus_stop_latitude", "s", weight)),
-        halvings, edges, k,
+        halvings, edges, k, radius_m,
     )
     near = sp.join_on_cells(p, undecided, keys=("x", "y", "px", "py"), broadcast_max_rows=broadcast_max_rows)
-    pairs = sp.join_on_cells(near, s, keys=("x", "y", "sx", "sy"), broadcast=small)
+    pairs = sp.join_on_cells(near, s, keys=("x", "y", "sx", "sy"), broadcast_max_rows=broadcast_max_rows)
     return sp.with_distance(pairs.drop("px", "py", "sx", "sy"))
 
 
@@ -117,16 +139,17 @@ def _band(distance: Column, edges: Sequence[float]) -> Column:
 
 
 def _undecided_blocks(
-    points: DataFrame, stops: DataFrame, halvings: int, edges: Sequence[float], k: int
+    points: DataFrame, stops: DataFrame, halvings: Sequence[int], edges: Sequence[float], k: int, radius_m: float
 ) -> DataFrame:
     """Pairs of finest blocks that need exact distances, with the stops settled so far for the block of points.
 
-    The block that bounds the nearest stops is never dropped, so each block
-    of points keeps at least one row.
+    ``halvings`` lists how often the blocks of each step are halved to reach the finest, down to 0.
+    The block that bounds the nearest stops is never dropped, so for ``k`` of
+    1 or more each block of points keeps at least one row.
     """
     settled = [settled_name(n) for n in band_names(edges)]
     undecided = None
-    for left in range(halvings, -1, -1):
+    for above_left, left in zip([None, *halvings], halvings):
         p, s = _circles(points, left, "p"), _circles(stops, left, "s")
         if undecided is None:
             pairs = p.join(s, on=["x", "y"]).withColumns(
@@ -134,8 +157,8 @@ def _undecided_blocks(
             )
         else:
             above = undecided.withColumnsRenamed({"px": "up_px", "py": "up_py", "sx": "up_sx", "sy": "up_sy"})
-            p = p.withColumns({"up_px": F.shiftright("px", 1), "up_py": F.shiftright("py", 1)})
-            s = s.withColumns({"up_sx": F.shiftright("sx", 1), "up_sy": F.shiftright("sy", 1)})
+            p = p.withColumns({"up_px": F.shiftright("px", above_left - left), "up_py": F.shiftright("py", above_left - left)})
+            s = s.withColumns({"up_sx": F.shiftright("sx", above_left - left), "up_sy": F.shiftright("sy", above_left - left)})
             pairs = above.join(p, on=["x", "y", "up_px", "up_py"]).join(s, on=["x", "y", "up_sx", "up_sy"])
         between = haversine_m("p_lon", "p_lat", "s_lon", "s_lat")
         slack = F.col("p_radius") + F.col("s_radius") + F.lit(_MARGIN_M)
@@ -146,7 +169,8 @@ def _undecided_blocks(
         # The k nearest stops lie no farther than the first bound within which blocks hold k stops.
         within = F.sum(F.when(F.col("near"), F.col("s_n"))).over(block.orderBy("_most"))
         pairs = pairs.withColumn("_within", within)
-        reach = F.min(F.when(F.col("near") & (F.col("_within") >= k), F.col("_most"))).over(block)
+        nearest = F.min(F.when(F.col("near") & (F.col("_within") >= k), F.col("_most"))).over(block)
+        reach = F.when(nearest.isNotNull(), F.greatest(nearest, F.lit(radius_m))) if k > 0 else F.lit(radius_m)
         band = _band(F.col("_least"), edges)
         crosses = band != _band(F.col("_most"), edges)
         decided = F.col("counted") & ~crosses

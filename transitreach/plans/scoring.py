@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitreach.config import BAND_EDGES_M, NEAREST_K
 from transitreach.operators import spatial as sp
 from transitreach.operators.blocks import scoring_pairs
+from transitreach.operators.nearest import nearest_candidates
 from transitreach.operators.ordered import sequence_rows
 from transitreach.operators.records import extract_stops
 from transitreach.operators.scoring import k_nearest, preview, score_by_service, score_points, score_report
@@ -37,7 +38,7 @@ def score(points_df: DataFrame, stops: DataFrame, ring: int = 0) -> DataFrame:
 
 def score_exact(points_df: DataFrame, stops: DataFrame) -> DataFrame:
     """Scored points with every stop considered: exact bands and exact nearest mean."""
-    pairs = sp.nearest_candidates(
+    pairs = nearest_candidates(
         sp.distinct_points(points_df), stops, k=NEAREST_K, radius_m=BAND_EDGES_M[-1],
         base_cell_deg=RADIUS_SEARCH_CELL_DEG,
     )
@@ -95,7 +96,7 @@ def point_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _nearest(spark: SparkSession, data_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
     pts = sp.distinct_points(points(spark, data_dir))
-    pairs = sp.nearest_candidates(
+    pairs = nearest_candidates(
         pts, scoring_stops(records(spark, data_dir)), k=k, base_cell_deg=NEAREST_SEARCH_CELL_DEG
     )
     return pts, k_nearest(pairs, k)
@@ -193,7 +194,7 @@ def stop_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population living within 100, 1,000 and 2,000 metres of each current stop."""
     stops = scoring_stops(records(spark, data_dir))
     pts = sp.distinct_points(points(spark, data_dir))
-    pairs = sp.nearest_candidates(
+    pairs = nearest_candidates(
         pts, stops, k=0, radius_m=BAND_EDGES_M[-1], base_cell_deg=RADIUS_SEARCH_CELL_DEG
     )
     people = F.col("population").cast("bigint") * F.col("m")
