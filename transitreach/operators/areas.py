@@ -36,8 +36,7 @@ def connected_areas(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """
     tile = [F.floor(F.col(c) / tile_side).alias(f"tile_{c}") for c in ("px", "py")]
     parts = write_and_read(
-        cells.where("level >= 1")
-        .select("image_id", "px", "py", "level", F.col("population").cast("bigint").alias("population"), *tile)
+        cells.select("image_id", "px", "py", "level", F.col("population").cast("bigint").alias("population"), *tile)
         .groupBy("image_id", "tile_px", "tile_py")
         .applyInPandas(lambda rows: _parts_of_tile(rows, tile_side), _PART_SCHEMA),
         "area-parts",
@@ -69,7 +68,10 @@ def connected_areas(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
 
 def _parts_of_tile(rows: pd.DataFrame, side: int) -> pd.DataFrame:
     """The areas within one tile, then one row for each border of the tile that a cell of an area touches."""
-    rows = rows.drop_duplicates(["px", "py"]).sort_values(["py", "px"])
+    # Filtered here: a filter in the plan would repeat the palette expression that levels come from.
+    rows = rows[rows["level"] >= 1].drop_duplicates(["px", "py"]).sort_values(["py", "px"])
+    if rows.empty:
+        return pd.DataFrame(columns=["image_id", "level", "part", "cells", "population", "border"])
     px, py = rows["px"].to_numpy(np.int64), rows["py"].to_numpy(np.int64)
     level, population = rows["level"].to_numpy(), rows["population"].to_numpy(np.int64)
     number = (py << _LINE_BITS) | px
