@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitreach.config import CITY_EXTENT, EARTH_RADIUS_M, JOIN_CELL_DEG
-from transitreach.operators.blocks import nearest_by_blocks
+from transitreach.operators.blocks import nearest_by_blocks, stops_in_reach
 from transitreach.operators.scoring import rank_by_distance
 from transitreach.operators.spatial import (
     BROADCAST_MAX_ROWS,
@@ -22,6 +22,7 @@ from transitreach.operators.spatial import (
     stop_side,
     with_distance,
 )
+from transitreach.operators.tiles import counted_stops, nearest_stops
 from transitreach.sources.workspace import checkpoint
 
 # Finest cell of the search grid in degrees, the factor by which cells grow
@@ -110,6 +111,7 @@ def nearest_candidates(
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     aspect: float = SEARCH_ASPECT,
     most_far_pairs: int = MOST_FAR_PAIRS,
+    edges: Sequence[float] | None = None,
 ) -> DataFrame:
     """For every point, a candidate set that provably holds its ``k`` nearest
     stops and every stop closer than ``radius_m``; exact over all stops.
@@ -127,7 +129,16 @@ def nearest_candidates(
     blocks of stops that can't hold a nearest one are left out. Returns pairs:
     the point columns, ``stop_cols``, ``bus_stop_longitude,
     bus_stop_latitude`` and ``distance``.
+
+    Without a radius, only the ``k`` nearest stops are returned, with their
+    ``rank``; they are found among the blocks of stops in reach, with no
+    search by level. With the ``edges`` of distance bands, the last one being
+    the radius, stops are not listed: there is one row per point, with the
+    stops ``counted`` per band and the ``nearest`` distances.
     """
+    if edges or (k > 0 and radius_m <= 0):
+        p, s = stops_in_reach(points, stop_side(stops, () if edges else stop_cols), k, max(edges or (radius_m,)))
+        return counted_stops(p, s, edges, k) if edges else nearest_stops(p, s, k)
     sizes = _level_sizes(base_cell_deg, growth)
     sizes_y = [v * aspect for v in sizes]
     top = len(sizes)
