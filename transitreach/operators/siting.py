@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from transitreach.config import CITY_EXTENT, EARTH_RADIUS_M, MAP_CELL_DEG, Extent
 from transitreach.functions.geo import haversine_m
-from transitreach.operators.coverage import people, within_radius
+from transitreach.operators.coverage import people
+from transitreach.operators.nearest import nearest_candidates
 from transitreach.sources.workspace import write_and_read
 
 
@@ -88,7 +89,7 @@ def choose_sites(
     """
     spark = points.sparkSession
     inhabited = points.where("population > 0")
-    served = within_radius(inhabited, stops, radius_m).select("pk").distinct()
+    served = nearest_candidates(inhabited, stops, k=1).where(F.col("distance") < radius_m).select("pk")
     located = inhabited.select("pk", "longitude", "latitude", people().alias("people")).join(served, "pk", "left_anti")
     still = write_and_read(located.groupBy("longitude", "latitude").agg(F.sum("people").alias("people")), "open-people")
 
