@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitreach.operators import spatial as sp
+from transitreach.operators.blocks import scoring_pairs
 from transitreach.operators.scoring import score_points, score_report
 from transitreach.sources.files import SCORE_SCHEMA
 from transitreach.sources.tables import SCHEMAS
@@ -70,7 +71,7 @@ def run_points_stream_scoring(
         touched = new_state.join(arrived.select("pk"), on="pk", how="left_semi").withColumn(
             "ph", F.xxhash64("pk")
         )
-        pairs = sp.cell_pairs(touched, stop_table, ring=0)
+        pairs = scoring_pairs(touched, stop_table, ring=0)
         fresh = score_report(score_points(pairs), extra=("pk",))
         scored.commit(upsert(previous(scored, epoch), fresh, ["pk"], deleted=arrived), epoch)
 
