@@ -13,6 +13,8 @@ from transitreach.streaming.tables import read_epochs, write_epoch
 
 POINTS_SCHEMA = "image_id string, population int, longitude double, latitude double"
 FAILURE_SCHEMA = "image_id string, file_name string, reason string"
+# Files taken in at once: the tasks share them out, and the fixed cost of a micro-batch is paid once for all.
+FILES_PER_BATCH = 256
 
 
 def run_density_files_stream(
@@ -22,7 +24,7 @@ def run_density_files_stream(
     palette: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process every landed map file not yet seen; returns the points appended so far.
 
